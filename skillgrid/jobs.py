@@ -11,8 +11,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pyspark.sql import functions as F
+
+from skillgrid.operators import normalize as NZ
 from skillgrid.plans import marts, reports, serving
-from skillgrid.sources.warehouse import Warehouse
+from skillgrid.sources import feed as FD
+from skillgrid.sources.warehouse import Warehouse, read_table
 
 
 def _wh(spark: SparkSession, folder: str) -> Warehouse:
@@ -136,3 +140,101 @@ def report_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 def readiness_report(spark: SparkSession, folder: str) -> DataFrame:
     return reports.readiness_report(_wh(spark, folder))
+
+
+# --- raw feed: field resolution and normalisation ------------------------------
+
+def _feed(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "posting_feed")
+
+
+def resolve_aliases(spark: SparkSession, folder: str) -> DataFrame:
+    return FD.resolved_fields(FD.objects(_feed(spark, folder)))
+
+
+def clean_text(spark: SparkSession, folder: str) -> DataFrame:
+    return NZ.clean_text_view(_feed(spark, folder))
+
+
+def split_skills(spark: SparkSession, folder: str) -> DataFrame:
+    return NZ.split_skills_view(_feed(spark, folder))
+
+
+def classify_role(spark: SparkSession, folder: str) -> DataFrame:
+    return NZ.classify_role_view(_feed(spark, folder))
+
+
+def classify_seniority(spark: SparkSession, folder: str) -> DataFrame:
+    return NZ.classify_seniority_view(_feed(spark, folder))
+
+
+def map_employment(spark: SparkSession, folder: str) -> DataFrame:
+    return NZ.map_employment_view(_feed(spark, folder))
+
+
+def classify_work_format(spark: SparkSession, folder: str) -> DataFrame:
+    return NZ.classify_work_format_view(_feed(spark, folder))
+
+
+def split_location(spark: SparkSession, folder: str) -> DataFrame:
+    return NZ.split_location_view(_feed(spark, folder))
+
+
+def parse_published_at(spark: SparkSession, folder: str) -> DataFrame:
+    return NZ.parse_published_at_view(_feed(spark, folder))
+
+
+def parse_amounts(spark: SparkSession, folder: str) -> DataFrame:
+    return NZ.parse_amounts_view(_feed(spark, folder))
+
+
+def map_currency(spark: SparkSession, folder: str) -> DataFrame:
+    return NZ.map_currency_view(_feed(spark, folder))
+
+
+def map_gross_type(spark: SparkSession, folder: str) -> DataFrame:
+    return NZ.map_gross_type_view(_feed(spark, folder))
+
+
+def map_salary_period(spark: SparkSession, folder: str) -> DataFrame:
+    return NZ.map_salary_period_view(_feed(spark, folder))
+
+
+def build_salary(spark: SparkSession, folder: str) -> DataFrame:
+    return NZ.build_salary_view(_feed(spark, folder))
+
+
+def match_skills(spark: SparkSession, folder: str) -> DataFrame:
+    return NZ.match_skills_view(_feed(spark, folder))
+
+
+def extract_skills(spark: SparkSession, folder: str) -> DataFrame:
+    return NZ.extract_skills_view(_feed(spark, folder))
+
+
+def normalize_postings(spark: SparkSession, folder: str) -> DataFrame:
+    return NZ.normalize_postings(_feed(spark, folder))
+
+
+def payload_checksum(spark: SparkSession, folder: str) -> DataFrame:
+    return NZ.payload_checksum_view(_feed(spark, folder))
+
+
+def validate_required(spark: SparkSession, folder: str) -> DataFrame:
+    return NZ.validate_required_view(_feed(spark, folder))
+
+
+def split_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    return NZ.split_rejects_view(_feed(spark, folder))
+
+
+def unmatched_skill_terms(spark: SparkSession, folder: str) -> DataFrame:
+    return NZ.unmatched_skill_terms(_feed(spark, folder))
+
+
+def unclassified_titles(spark: SparkSession, folder: str) -> DataFrame:
+    return NZ.unclassified_titles(_feed(spark, folder))
+
+
+def salary_midpoint(spark: SparkSession, folder: str) -> DataFrame:
+    return _wh(spark, folder).salaries_with_mid().select("vacancy_id", "salary_from", "salary_to", "salary_mid")
