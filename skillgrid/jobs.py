@@ -13,10 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
+from skillgrid.operators import audits as AU
+from skillgrid.operators import merge as M
 from skillgrid.operators import normalize as NZ
+from skillgrid.plans import ingest as IN
+from skillgrid.session import fresh_dir, materialize
 from skillgrid.plans import marts, reports, serving
 from skillgrid.sources import feed as FD
-from skillgrid.sources.warehouse import Warehouse, read_table
+from skillgrid.sources.warehouse import Warehouse, read_table, write_snapshot
 
 
 def _wh(spark: SparkSession, folder: str) -> Warehouse:
@@ -238,3 +242,112 @@ def unclassified_titles(spark: SparkSession, folder: str) -> DataFrame:
 
 def salary_midpoint(spark: SparkSession, folder: str) -> DataFrame:
     return _wh(spark, folder).salaries_with_mid().select("vacancy_id", "salary_from", "salary_to", "salary_mid")
+
+
+# --- audits ------------------------------------------------------------------
+
+def audit_constraints(spark: SparkSession, folder: str) -> DataFrame:
+    return AU.audit_constraints(_wh(spark, folder))
+
+
+def audit_unique_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return AU.audit_unique_keys(_wh(spark, folder))
+
+
+def audit_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return AU.audit_foreign_keys(_wh(spark, folder))
+
+
+# --- incremental merge of the feed ---------------------------------------------
+
+def _last_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The feed's valid normalised records, last record per natural key, written once."""
+    return materialize(M.dedupe_last_wins(NZ.normalize_postings(_feed(spark, folder))), "batch")
+
+
+def dedupe_last_wins(spark: SparkSession, folder: str) -> DataFrame:
+    last = M.dedupe_last_wins(NZ.normalize_postings(_feed(spark, folder)))
+    return last.select("source_name", "source_vacancy_id", "file_name", "row_no")
+
+
+def upsert_roles(spark: SparkSession, folder: str) -> DataFrame:
+    return M.upsert_roles(_wh(spark, folder).job_roles, _last_records(spark, folder), IN.run_timestamp())
+
+
+def upsert_skills(spark: SparkSession, folder: str) -> DataFrame:
+    return M.upsert_skills(_wh(spark, folder).skill_catalog, _last_records(spark, folder), IN.run_timestamp())
+
+
+def _merged(spark: SparkSession, folder: str) -> M.MergeResult:
+    return M.merge_batch(_wh(spark, folder), _last_records(spark, folder), IN.run_timestamp(), deduped=True)
+
+
+def upsert_vacancies(spark: SparkSession, folder: str) -> DataFrame:
+    return _merged(spark, folder).warehouse.vacancies
+
+
+def sync_salaries(spark: SparkSession, folder: str) -> DataFrame:
+    return _merged(spark, folder).salaries.select(
+        "source_name", "source_vacancy_id", "vacancy_id", "salary_from", "salary_to", "currency_code",
+        "gross_type", "salary_period", "salary_comment", "created_at",
+    )
+
+
+def replace_skill_links(spark: SparkSession, folder: str) -> DataFrame:
+    return _merged(spark, folder).links.select(
+        "source_name", "source_vacancy_id", "vacancy_id", "skill_id", "is_required", "match_source", "created_at"
+    )
+
+
+def upsert_raw_payloads(spark: SparkSession, folder: str) -> DataFrame:
+    return _merged(spark, folder).raw.select(
+        "id", "source_name", "source_vacancy_id", "vacancy_id", "source_url", "source_payload",
+        "parser_version", "http_status", "checksum", "collected_at", "created_at",
+    )
+
+
+def insert_if_absent(spark: SparkSession, folder: str) -> DataFrame:
+    wh = _wh(spark, folder)
+    return M.insert_if_absent(wh.vacancies, wh.job_roles, NZ.normalize_postings(_feed(spark, folder)))
+
+
+def detect_changed_payloads(spark: SparkSession, folder: str) -> DataFrame:
+    wh = _wh(spark, folder)
+    return M.detect_changed_payloads(wh.vacancies, wh.raw_source_metadata, NZ.normalize_postings(_feed(spark, folder)))
+
+
+def delete_cascade(spark: SparkSession, folder: str) -> DataFrame:
+    """Delete inactive postings with their child rows; write the six tables to a new snapshot."""
+    wh = _wh(spark, folder)
+    after = M.delete_postings(wh, wh.vacancies.filter(~F.col("is_active")))
+    snapshot = write_snapshot(after, fresh_dir(spark, "warehouse"))
+    written = Warehouse.read(spark, snapshot)
+    rows = [
+        (name, wh.tables()[name].count(), written.tables()[name].count()) for name in wh.tables()
+    ]
+    return spark.createDataFrame(rows, "table_name string, rows_before bigint, rows_after bigint")
+
+
+# --- loading raw files -----------------------------------------------------------
+
+def ingest_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Dry run of the JSON load: parse, validate and count every file; nothing is written."""
+    checked = NZ.normalize_postings(_feed(spark, folder), keep_invalid=True).withColumn(
+        "violations", AU.posting_violations()
+    )
+    return IN.file_report(_feed(spark, folder), checked, dry_run=True).select(IN.REPORT_COLUMNS)
+
+
+def ingest_json_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Load every crawl file of posting_feed into a new warehouse snapshot; report per file."""
+    result = IN.ingest_feed(_wh(spark, folder), _feed(spark, folder), IN.run_timestamp())
+    write_snapshot(result.warehouse, fresh_dir(spark, "warehouse"))
+    return result.report
+
+
+def quarantine_ingest_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Load record by record; bad records go to a quarantine table, the rest are merged."""
+    result = IN.quarantine_ingest(_wh(spark, folder), _feed(spark, folder), IN.run_timestamp())
+    bad = materialize(result.rejects, "quarantine")
+    write_snapshot(result.warehouse, fresh_dir(spark, "warehouse"))
+    return bad

@@ -41,3 +41,16 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
 def use_last_duplicate_key(spark: SparkSession) -> None:
     """Parse JSON objects with a repeated key by keeping the last value, like most JSON readers."""
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
+def materialize(df, purpose: str):
+    """Write ``df`` as Parquet below the checkpoint root and return it read back.
+
+    Cuts the lineage of expensive intermediate results (normalisation runs
+    Python) so they are computed once, and survives the loss of executors,
+    unlike caching.
+    """
+    spark = df.sparkSession
+    path = fresh_dir(spark, purpose)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
