@@ -17,9 +17,11 @@ from skillgrid.operators import audits as AU
 from skillgrid.operators import merge as M
 from skillgrid.operators import normalize as NZ
 from skillgrid.plans import ingest as IN
+from skillgrid.plans import lifecycle as LC
 from skillgrid.session import fresh_dir, materialize
 from skillgrid.plans import marts, reports, serving
 from skillgrid.sources import feed as FD
+from skillgrid.sources import files as FS
 from skillgrid.sources.warehouse import Warehouse, read_table, write_snapshot
 
 
@@ -351,3 +353,31 @@ def quarantine_ingest_feed(spark: SparkSession, folder: str) -> DataFrame:
     bad = materialize(result.rejects, "quarantine")
     write_snapshot(result.warehouse, fresh_dir(spark, "warehouse"))
     return bad
+
+
+# --- warehouse lifecycle -----------------------------------------------------------
+
+def bootstrap_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    return LC.bootstrap_warehouse(spark, folder)
+
+
+def warehouse_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    return LC.warehouse_roundtrip(_wh(spark, folder), fresh_dir(spark, "snapshot"))
+
+
+def refresh_marts(spark: SparkSession, folder: str) -> DataFrame:
+    return LC.refresh_marts(_wh(spark, folder), fresh_dir(spark, "marts"))
+
+
+def export_postings_json(spark: SparkSession, folder: str) -> DataFrame:
+    return LC.export_postings_json(_feed(spark, folder), fresh_dir(spark, "export"))
+
+
+def ingest_csv_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the CSV exports (held as lines) into a new warehouse snapshot; report per file."""
+    run_ts = IN.run_timestamp()
+    records = FS.csv_records(read_table(spark, folder, "csv_feed_lines"))
+    feed = materialize(FS.csv_as_feed(records, "manual", run_ts), "csv-feed")
+    result = IN.ingest_feed(_wh(spark, folder), feed, run_ts)
+    write_snapshot(result.warehouse, fresh_dir(spark, "warehouse"))
+    return result.report
