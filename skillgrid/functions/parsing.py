@@ -32,17 +32,17 @@ def parse_timestamp(cleaned: Column) -> Column:
 
     def part(s: Column, start: int, length: int, default: str = "0") -> Column:
         piece = F.substring(s, start, length)
-        return F.when(piece == "", F.lit(default)).otherwise(piece).cast("int")
+        return F.when(piece == "", F.lit(default)).otherwise(piece).try_cast("int")
 
     hour, minute, second = part(clock, 1, 2), part(clock, 3, 2), part(clock, 5, 2)
-    micros = F.rpad(F.substring(fraction, 1, 6), 6, "0").cast("int")
+    micros = F.rpad(F.substring(fraction, 1, 6), 6, "0").try_cast("decimal(12,0)")
     has_fraction = fraction != ""
     fraction_ok = ~has_fraction | (F.length(clock) == 6)
-    seconds = (second.cast("decimal(8,6)") + micros.cast("decimal(8,6)") / F.lit(1_000_000)).cast("decimal(8,6)")
+    seconds = (second.cast("decimal(12,6)") + micros / F.lit(1_000_000)).try_cast("decimal(10,6)")
     local = F.try_make_timestamp(
-        F.substring(date, 1, 4).cast("int"),
-        F.substring(date, 5, 2).cast("int"),
-        F.substring(date, 7, 2).cast("int"),
+        F.substring(date, 1, 4).try_cast("int"),
+        F.substring(date, 5, 2).try_cast("int"),
+        F.substring(date, 7, 2).try_cast("int"),
         hour,
         minute,
         seconds,

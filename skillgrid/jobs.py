@@ -264,7 +264,7 @@ def audit_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def _last_records(spark: SparkSession, folder: str) -> DataFrame:
     """The feed's valid normalised records, last record per natural key, written once."""
-    return materialize(M.dedupe_last_wins(NZ.normalize_postings(_feed(spark, folder))), "batch")
+    return M.dedupe_last_wins(NZ.normalize_postings(_feed(spark, folder)))
 
 
 def dedupe_last_wins(spark: SparkSession, folder: str) -> DataFrame:

@@ -27,6 +27,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skillgrid.session import materialize
 from skillgrid.sources.warehouse import Warehouse
 
 NATURAL_KEY = ["source_name", "source_vacancy_id"]
@@ -239,7 +240,8 @@ def upsert_raw_payloads(
 
 def merge_batch(wh: Warehouse, batch: DataFrame, run_ts: datetime, deduped: bool = False) -> MergeResult:
     """Merge a batch of normalised postings into the warehouse (all six tables)."""
-    last = batch if deduped else dedupe_last_wins(batch)
+    # The batch feeds six merges; write it once so normalisation runs once.
+    last = materialize(batch if deduped else dedupe_last_wins(batch), "batch")
     roles = upsert_roles(wh.job_roles, last, run_ts)
     skills = upsert_skills(wh.skill_catalog, last, run_ts)
     vacancies = upsert_vacancies(wh.vacancies, last, roles, run_ts)
