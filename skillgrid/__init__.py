@@ -7,5 +7,14 @@ DataFrame-to-DataFrame function, so Catalyst plans the whole flow and the
 same code runs on a laptop or on a cluster.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+# Python functions of this package that run on executors (the cleaning UDF,
+# the streaming state function) are shipped by value, so executors need no
+# installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["__version__"]
 __version__ = "0.1.0"

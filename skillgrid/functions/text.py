@@ -19,10 +19,8 @@ from __future__ import annotations
 
 import html
 import re
-import sys
 
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,10 +30,6 @@ from pyspark.sql import types as T
 WHITESPACE_RUN = r"(?U)[\s\x1c-\x1f]+"
 TAG = r"<[^>]+>"
 
-# Ship this module's Python helpers to the workers by value, so executors
-# need no installed copy of the package to run the cleaning UDF.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 _PY_TAG = re.compile(TAG)
 _PY_SPACE = re.compile(r"\s+")
 
