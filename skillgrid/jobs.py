@@ -381,3 +381,16 @@ def ingest_csv_feed(spark: SparkSession, folder: str) -> DataFrame:
     result = IN.ingest_feed(_wh(spark, folder), feed, run_ts)
     write_snapshot(result.warehouse, fresh_dir(spark, "warehouse"))
     return result.report
+
+
+# --- salary estimation ---------------------------------------------------------------
+
+def salary_estimate_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Train the salary model and estimate the midpoint of postings that publish none."""
+    from skillgrid.plans import salary_model
+
+    wh = _wh(spark, folder)
+    trained = salary_model.train(wh)
+    return salary_model.estimate_missing(wh, trained.model).withColumn(
+        "holdout_rmse", F.lit(trained.holdout_rmse)
+    ).withColumn("baseline_rmse", F.lit(trained.baseline_rmse))
