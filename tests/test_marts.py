@@ -7,12 +7,12 @@ from pathlib import Path
 import duckdb
 import pytest
 
+from skillgrid import jobs
 from skillgrid.plans import marts
 from skillgrid.sources.warehouse import Warehouse
 
 SQL_DIR = Path(marts.__file__).parent
-MARTS = ["top_skills_by_role", "skills_trend_monthly", "role_skill_distribution", "junior_roles_overview",
-         "skill_salary_premium"]
+QUERIES = sorted(path.stem for path in SQL_DIR.glob("*.sql"))
 
 
 def _norm(row):
@@ -30,12 +30,12 @@ def _duck(folder: str, sql: str):
 
 
 @pytest.mark.parametrize("folder_name", ["sf0.001", "odd"])
-@pytest.mark.parametrize("mart", MARTS)
-def test_mart_matches_sql(spark, data_dir, folder_name, mart):
+@pytest.mark.parametrize("query", QUERIES)
+def test_query_matches_sql(spark, data_dir, folder_name, query):
     folder = os.path.join(data_dir, folder_name)
-    df = getattr(marts, mart)(Warehouse.read(spark, folder))
+    df = getattr(jobs, query)(spark, folder)
     got = sorted(map(repr, (_norm(r) for r in df.collect())))
-    columns, rows = _duck(folder, (SQL_DIR / f"{mart}.sql").read_text())
+    columns, rows = _duck(folder, (SQL_DIR / f"{query}.sql").read_text())
     assert df.columns == columns
     assert got == sorted(map(repr, rows))
 
