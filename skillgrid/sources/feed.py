@@ -48,9 +48,23 @@ _KEYS = list(dict.fromkeys(k for aliases in FIELD_ALIASES.values() for k in alia
 SOURCE_NAMES = ("hh_ru", "habr_career", "superjob", "manual")
 
 
+def spread(feed: DataFrame) -> DataFrame:
+    """Spread a feed with fewer input partitions than task slots over all slots.
+
+    Parsing and normalising records is CPU-bound, so a small feed file read
+    as one or two splits would otherwise leave most cores idle.  Large feeds
+    already arrive in many splits and are left as they are (no shuffle).
+    """
+    slots = feed.sparkSession.sparkContext.defaultParallelism
+    if feed.isStreaming or feed.rdd.getNumPartitions() >= slots:
+        return feed
+    return feed.repartition(slots)
+
+
 def parse_records(feed: DataFrame, payload: str = "payload") -> DataFrame:
     """Add ``record`` (VARIANT, null when unparsable) and ``is_object`` (a JSON object)."""
     use_last_duplicate_key(feed.sparkSession)
+    feed = spread(feed)
     record = F.try_parse_json(F.col(payload))
     # A payload that parses and whose first token is '{' is a JSON object.
     starts_object = F.col(payload).rlike(r"^[ \t\n\r]*\{")
