@@ -21,6 +21,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        master = spark.sparkContext.master
+        if not master.startswith("local"):
+            raise RuntimeError(
+                f"set {CHECKPOINT_CONF} to a shared folder: jobs write intermediate tables there"
+            )
         root = tempfile.mkdtemp(prefix="skillgrid-")
         spark.conf.set(CHECKPOINT_CONF, root)
     if spark.sparkContext.getCheckpointDir() is None:
