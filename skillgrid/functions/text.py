@@ -35,7 +35,7 @@ _PY_SPACE = re.compile(r"\s+")
 
 
 def clean_python(value: str | None) -> str | None:
-    """Reference cleaning of one value (used for values that contain entities)."""
+    """Python cleaning of one value (used for values that contain entities)."""
     if value is None:
         return None
     text = _PY_TAG.sub(" ", html.unescape(value)).replace("\xa0", " ")
