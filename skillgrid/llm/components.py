@@ -44,6 +44,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         links = materialize(links, "components")
         state = links.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first()
         if state[0] == 0 or state == before:
-            return links.select(F.col("high").alias("node"), F.col("low").alias("component"))
+            least = links.select(F.col("low").alias("node"), F.col("low").alias("component")).distinct()
+            return links.select(F.col("high").alias("node"), F.col("low").alias("component")).unionByName(least)
         before = state
         links = _to_least_neighbour(_to_least_neighbour(links, both_ways=True), both_ways=False)

@@ -92,7 +92,7 @@ def _by_finer_masks(rows: np.ndarray, radius: int) -> np.ndarray:
 
 def _links(rows: np.ndarray, starts: np.ndarray, sizes: np.ndarray, radius: int) -> np.ndarray:
     """Links that connect what belongs together in each bucket, without those that connect nothing new."""
-    prints = rows[1]
+    prints = rows[1].view(np.uint64)  # bits are counted without a sign
     left = np.repeat(starts + sizes, sizes) - np.arange(len(prints))  # rows from here to the bucket's end
     group = np.arange(len(prints))
     found = []
@@ -111,7 +111,7 @@ def _links(rows: np.ndarray, starts: np.ndarray, sizes: np.ndarray, radius: int)
             a, b = leader(i), leader(i + step)
             if a != b:
                 group[max(a, b)] = min(a, b)
-                found.append((prints[i], prints[i + step]))
+                found.append((rows[1, i], rows[1, i + step]))
         if near.any():
             while not np.array_equal(group, group[group]):
                 group = group[group]
