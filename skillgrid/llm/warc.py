@@ -86,11 +86,15 @@ def read_response(block: bytes | None) -> tuple:
     )
 
 
-@F.pandas_udf(READ)
-def _read_responses(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+def _read_responses(block: Column) -> Column:
     names = [part.split(" ")[0] for part in READ.split(", ")]
-    for blocks in batches:
-        yield pd.DataFrame([read_response(block) for block in blocks], columns=names)
+
+    @F.pandas_udf(READ)
+    def read(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for blocks in batches:
+            yield pd.DataFrame([read_response(b) for b in blocks], columns=names)
+
+    return read(block)
 
 
 def _record_id(kind: Column, source: Column) -> Column:
