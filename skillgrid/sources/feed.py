@@ -48,29 +48,45 @@ _KEYS = list(dict.fromkeys(k for aliases in FIELD_ALIASES.values() for k in alia
 SOURCE_NAMES = ("hh_ru", "habr_career", "superjob", "manual")
 
 
-def spread(feed: DataFrame) -> DataFrame:
-    """Spread a feed with fewer input partitions than task slots over all slots.
+def is_one_json_value(text: Column) -> Column:
+    """True if ``text`` is a single JSON value and nothing else.
 
-    Parsing and normalising records is CPU-bound, so a small feed file read
-    as one or two splits would otherwise leave most cores idle.  Large feeds
-    already arrive in many splits and are left as they are (no shuffle).
+    The parser stops after the first complete value.  Text behind it can't
+    stay hidden both inside an array, where it must not be a second element,
+    and as the value of a key.
     """
-    slots = feed.sparkSession.sparkContext.defaultParallelism
-    if feed.isStreaming or feed.rdd.getNumPartitions() >= slots:
-        return feed
-    return feed.repartition(slots)
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    keyed = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    alone = F.try_variant_get(listed, "$[0]", "variant").isNotNull() & F.try_variant_get(listed, "$[1]", "variant").isNull()
+    return F.coalesce(alone & keyed.isNotNull(), F.lit(False))
+
+
+def is_json_object(text: Column) -> Column:
+    """True if ``text`` is one JSON object and nothing else."""
+    return F.coalesce(text.rlike(r"^[ \t\n\r]*\{"), F.lit(False)) & is_one_json_value(text)
+
+
+_STRING_OR_NUMBER = r'(?s)("[^"\\]*+(?:\\.[^"\\]*+)*+")|(-?\d[0-9.eE+\-]*+)'
+
+
+def canonical_json(text: Column) -> Column:
+    """JSON text with sorted keys and no white space, in which every number keeps its digits.
+
+    Numbers pass the parser as marked strings, as it would round long ones
+    and turn ``1.0`` into ``1``.  Only zeros at the end of a fraction go.
+    """
+    marked = F.regexp_replace(text, _STRING_OR_NUMBER, "$1\x01$2\x01")
+    marked = F.regexp_replace(F.replace(marked, F.lit("\x01\x01"), F.lit("")), "\x01([^\x01]+)\x01", r'"\\u0000$1"')
+    sorted_text = F.to_json(F.try_parse_json(marked))
+    plain = F.regexp_replace(sorted_text, r'"\\u0000(-?\d[0-9.eE+\-]*)"', "\x01$1\x01")
+    plain = F.regexp_replace(plain, r"(\x01-?\d+\.\d+?)0+(?=[\x01eE])", "$1")
+    return F.replace(plain, F.lit("\x01"), F.lit(""))
 
 
 def parse_records(feed: DataFrame, payload: str = "payload") -> DataFrame:
     """Add ``record`` (VARIANT, null when unparsable) and ``is_object`` (a JSON object)."""
     use_last_duplicate_key(feed.sparkSession)
-    feed = spread(feed)
-    record = F.try_parse_json(F.col(payload))
-    # A payload that parses and whose first token is '{' is a JSON object.
-    starts_object = F.col(payload).rlike(r"^[ \t\n\r]*\{")
-    return feed.withColumn("record", record).withColumn(
-        "is_object", F.coalesce(F.col("record").isNotNull() & starts_object, F.lit(False))
-    )
+    return feed.withColumn("record", F.try_parse_json(F.col(payload))).withColumn("is_object", is_json_object(F.col(payload)))
 
 
 def objects(feed: DataFrame, payload: str = "payload") -> DataFrame:
