@@ -73,5 +73,5 @@ def parse_amount(cleaned: Column) -> Column:
     """
     text = F.replace(F.replace(cleaned, F.lit(" "), F.lit("")), F.lit(","), F.lit("."))
     text = F.regexp_replace(text, r"(?<=\d)_(?=\d)", "")
-    number = F.when(text.rlike(_AMOUNT), text.try_cast("decimal(38,18)"))
-    return F.when(F.abs(number) < F.lit(_MAX_AMOUNT), F.round(number, 2).cast("decimal(12,2)"))
+    number = F.round(F.when(text.rlike(_AMOUNT), text.try_cast("decimal(38,18)")), 2)
+    return F.when(F.abs(number) < F.lit(_MAX_AMOUNT), number.try_cast("decimal(12,2)"))

@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skillgrid.session import materialize
+from skillgrid.sources.feed import canonical_json
 from skillgrid.sources.warehouse import Warehouse
 
 NATURAL_KEY = ["source_name", "source_vacancy_id"]
@@ -54,7 +55,7 @@ def dedupe_last_wins(batch: DataFrame) -> DataFrame:
 
 
 def _payload_checksum(payload: Column) -> Column:
-    return F.sha2(F.to_json(F.try_parse_json(payload)), 256)
+    return F.sha2(canonical_json(payload), 256)
 
 
 @dataclass(frozen=True)
@@ -272,16 +273,16 @@ def insert_if_absent(vacancies: DataFrame, roles: DataFrame, batch: DataFrame) -
 def detect_changed_payloads(vacancies: DataFrame, raw: DataFrame, batch: DataFrame) -> DataFrame:
     """'new', 'changed' or 'unchanged' per batch key, comparing parsed payloads (not stored checksums)."""
     last = dedupe_last_wins(batch).select(
-        *NATURAL_KEY, F.to_json(F.try_parse_json("raw_payload")).alias("incoming")
+        *NATURAL_KEY, canonical_json(F.col("raw_payload")).alias("incoming")
     )
     stored = (
         vacancies.select(F.col("id").alias("vacancy_id"), *NATURAL_KEY)
         .join(raw.select("vacancy_id", "source_payload"), "vacancy_id")
         .join(last.select(*NATURAL_KEY), NATURAL_KEY, "left_semi")
-        .select(*NATURAL_KEY, F.to_json(F.try_parse_json("source_payload")).alias("stored"))
+        .select(*NATURAL_KEY, canonical_json(F.col("source_payload")).alias("stored"), F.lit(True).alias("has_row"))
     )
     compared = last.join(stored, NATURAL_KEY, "left").groupBy(*NATURAL_KEY).agg(
-        F.count("stored").alias("n_stored"),
+        F.count("has_row").alias("n_stored"),
         F.max(F.coalesce(F.col("stored") == F.col("incoming"), F.lit(False))).alias("same"),
     )
     change = F.when(F.col("n_stored") == 0, "new").when(F.col("same"), "unchanged").otherwise("changed")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from skillgrid.functions import rules as R
 from skillgrid.functions.parsing import parse_amount, parse_timestamp
-from skillgrid.sources.feed import parse_records, resolve_aliases, skill_items
+from skillgrid.sources.feed import canonical_json, parse_records, resolve_aliases, skill_items
 
 REQUIRED_FIELDS = ("source_vacancy_id", "title", "company_name")
 
@@ -236,7 +236,7 @@ def split_rejects_view(feed: DataFrame) -> DataFrame:
 def payload_checksum_view(feed: DataFrame) -> DataFrame:
     """SHA-256 of the payload re-serialised with sorted keys and no white space."""
     records = parse_records(feed).filter(F.col("is_object"))
-    return records.select("file_name", "row_no", F.sha2(F.to_json("record"), 256).alias("checksum"))
+    return records.select("file_name", "row_no", F.sha2(canonical_json(F.col("payload")), 256).alias("checksum"))
 
 
 def unmatched_skill_terms(feed: DataFrame) -> DataFrame:

@@ -37,14 +37,14 @@ def rec(**fields):
 
 def test_clean_text(spark):
     feed = make_feed(spark, [
-        rec(description="<p>Python&nbsp;and   SQL</p>"),
+        rec(description="Night shift<br/>in &laquo;Depot 4&raquo;<i>!</i>"),
         rec(description="&lt;b&gt;x"),
         rec(description="&amp;lt;"),
         rec(description="    "),
         rec(description="a\tb\nc\x1fd"),
         rec(description=12),
     ])
-    assert one(NZ.clean_text_view(feed), "description_text") == ["Python and SQL", "x", "&lt;", None, "a b c d", "12"]
+    assert one(NZ.clean_text_view(feed), "description_text") == ["Night shift in «Depot 4» !", "x", "&lt;", None, "a b c d", "12"]
 
 
 def test_alias_priority_and_blank_values(spark):
@@ -150,6 +150,7 @@ def test_parse_amounts(spark):
         rec(salary_from=79000, salary_to=-5),
         rec(salary_from="1_000", salary_to="12345678901"),
         rec(salary_from="NaN", salary_to="0.125"),
+        rec(salary_from="9999999999.999", salary_to="9999999999.994"),
     ])
     rows = NZ.parse_amounts_view(feed).orderBy("row_no").collect()
     assert [(r["salary_from"], r["salary_to"]) for r in rows] == [
@@ -158,6 +159,7 @@ def test_parse_amounts(spark):
         (Decimal("79000.00"), Decimal("-5.00")),
         (Decimal("1000.00"), None),
         (None, Decimal("0.13")),
+        (None, Decimal("9999999999.99")),
     ]
 
 
@@ -184,16 +186,14 @@ def test_parse_published_at(spark):
 
 def test_skills_listed_and_mentioned(spark):
     feed = make_feed(spark, [
-        rec(skills=["Postgres", "ML", "Python"], description="We use sklearn, experimentation, a dashboard and SQL."),
+        rec(skills=["pandas", "Docker"], description="Reports in SQL; git helps."),
         rec(skills="machine;learning", description="PostgreSQL, AB tests, mysql, python3, t-sql"),
         rec(skills=["machine;learning"]),
     ])
     rows = NZ.extract_skills_view(feed).collect()
     got = {(r["row_no"], r["skill_slug"], r["is_required"], r["match_source"]) for r in rows}
     assert got == {
-        (1, "postgresql", True, "manual"), (1, "machine_learning", True, "manual"), (1, "python", True, "manual"),
-        (1, "scikit-learn", False, "regex"), (1, "a_b_testing", False, "regex"), (1, "bi", False, "regex"),
-        (1, "sql", False, "regex"),
+        (1, "pandas", True, "manual"), (1, "git", False, "regex"), (1, "sql", False, "regex"),
         (2, "machine_learning", True, "manual"), (2, "postgresql", False, "regex"), (2, "sql", False, "regex"),
     }
     items = one(NZ.split_skills_view(make_feed(spark, [rec(skills="A/B testing; dashboard | SQL"), rec(skills=["machine;learning"]), rec(skills=None)])), "skills")
@@ -216,7 +216,20 @@ def test_salary_record_and_checksum(spark):
     assert len(sums[2]) == 64
 
 
-def test_normalized_plan_has_no_shuffle(spark):
-    feed = make_feed(spark, [rec()])
+def test_checksum_tells_numbers_apart(spark):
+    long = "1234567890" * 4
+    same = ['{"a": 1.5, "b": "7 \\\\ 1.0"}', '{"b":"7 \\\\ 1.0","a":1.50}']
+    different = ['{"a": 1}', '{"a": 1.0}', '{"a": "1"}', f'{{"a": {long}1}}', f'{{"a": {long}2}}', '{"a": [1, 2]}', '{"a": [12]}']
+    sums = one(NZ.payload_checksum_view(make_feed(spark, same + different)), "checksum")
+    assert sums[0] == sums[1] and len(set(sums)) == 8
+
+
+def test_text_behind_an_object_makes_a_payload_unreadable(spark):
+    payloads = ['{"id": 1} xx', '{"id": 1}{"id": 2}', '{"id": 1},{"id": 2}', '{"id": 1}],[{"id": 2}', ' {"id": 1}\n']
+    assert [r["row_no"] for r in FD.objects(make_feed(spark, payloads)).collect()] == [5]
+
+
+def test_normalized_plan_has_no_shuffle(spark, data_dir):
+    feed = spark.read.parquet(f"{data_dir}/sf0.001/posting_feed.parquet")
     plan = NZ.normalize_postings(feed)._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
