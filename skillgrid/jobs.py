@@ -9,6 +9,8 @@ write tables do so under the session's checkpoint folder and return a report.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
@@ -18,6 +20,7 @@ from skillgrid.operators import merge as M
 from skillgrid.operators import normalize as NZ
 from skillgrid.plans import ingest as IN
 from skillgrid.plans import lifecycle as LC
+from skillgrid.plans import maintenance as MT
 from skillgrid.session import fresh_dir, materialize
 from skillgrid.plans import marts, reports, serving
 from skillgrid.sources import feed as FD
@@ -318,10 +321,17 @@ def detect_changed_payloads(spark: SparkSession, folder: str) -> DataFrame:
     return M.detect_changed_payloads(wh.vacancies, wh.raw_source_metadata, NZ.normalize_postings(_feed(spark, folder)))
 
 
-def delete_cascade(spark: SparkSession, folder: str) -> DataFrame:
-    """Delete inactive postings with their child rows; write the six tables to a new snapshot."""
+def delete_cascade(spark: SparkSession, folder: str, role_ids: tuple = (), skill_ids: tuple = ()) -> DataFrame:
+    """Delete inactive postings with their child rows, then the given roles and skills that nothing uses.
+
+    The six tables go to a new snapshot.  Roles and skills still in use are
+    kept and written to a table of refusals beside it.
+    """
     wh = _wh(spark, folder)
     after = M.delete_postings(wh, wh.vacancies.filter(~F.col("is_active")))
+    asked = [spark.createDataFrame([(i,) for i in ids], "id bigint") for ids in (role_ids, skill_ids)]
+    after, refused = M.delete_dimensions(after, *asked)
+    materialize(refused, "refused-deletions")
     snapshot = write_snapshot(after, fresh_dir(spark, "warehouse"))
     written = Warehouse.read(spark, snapshot)
     rows = [
@@ -343,6 +353,7 @@ def ingest_summary(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_json_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Load every crawl file of posting_feed into a new warehouse snapshot; report per file."""
     result = IN.ingest_feed(_wh(spark, folder), _feed(spark, folder), IN.run_timestamp())
+    materialize(result.rejects, "reject-messages")
     write_snapshot(result.warehouse, fresh_dir(spark, "warehouse"))
     return result.report
 
@@ -351,10 +362,24 @@ def quarantine_ingest_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Load record by record; bad records go to a quarantine table, the rest are merged."""
     result = IN.quarantine_ingest(_wh(spark, folder), _feed(spark, folder), IN.run_timestamp())
     bad = materialize(result.rejects, "quarantine")
+    materialize(result.report, "quarantine-report")
     write_snapshot(result.warehouse, fresh_dir(spark, "warehouse"))
     return bad
 
 
+def payload_field_search(spark: SparkSession, folder: str, field: str = "currency", value: str = "GBP") -> DataFrame:
+    """Stored raw payloads whose top-level ``field`` has the given value."""
+    return MT.payload_field_search(read_table(spark, folder, "raw_source_metadata"), field, value)
+
+
+def stale_postings(spark: SparkSession, folder: str, cut_off: datetime = datetime(2026, 1, 1, tzinfo=timezone.utc)) -> DataFrame:
+    """Active postings not crawled since ``cut_off``; the posting table is written anew with them inactive."""
+    vacancies = read_table(spark, folder, "vacancies")
+    stale = materialize(MT.stale_postings(vacancies, _feed(spark, folder), cut_off), "stale-postings")
+    materialize(MT.deactivate(vacancies, stale), "vacancies")
+    return stale
+
+
 # --- warehouse lifecycle -----------------------------------------------------------
 
 def bootstrap_warehouse(spark: SparkSession, folder: str) -> DataFrame:
@@ -379,6 +404,7 @@ def ingest_csv_feed(spark: SparkSession, folder: str) -> DataFrame:
     records = FS.csv_records(read_table(spark, folder, "csv_feed_lines"))
     feed = materialize(FS.csv_as_feed(records, "manual", run_ts), "csv-feed")
     result = IN.ingest_feed(_wh(spark, folder), feed, run_ts)
+    materialize(result.rejects, "reject-messages")
     write_snapshot(result.warehouse, fresh_dir(spark, "warehouse"))
     return result.report
 

@@ -245,7 +245,8 @@ def merge_batch(wh: Warehouse, batch: DataFrame, run_ts: datetime, deduped: bool
     last = materialize(batch if deduped else dedupe_last_wins(batch), "batch")
     roles = upsert_roles(wh.job_roles, last, run_ts)
     skills = upsert_skills(wh.skill_catalog, last, run_ts)
-    vacancies = upsert_vacancies(wh.vacancies, last, roles, run_ts)
+    # The child tables all need the merged postings' ids, so the postings are merged once and written.
+    vacancies = materialize(upsert_vacancies(wh.vacancies, last, roles, run_ts), "postings")
     salaries = sync_salaries(wh.salary_info, vacancies, last, run_ts)
     links = replace_skill_links(wh.vacancy_skills, vacancies, skills, last, run_ts)
     raw = upsert_raw_payloads(wh.raw_source_metadata, vacancies, last, run_ts)

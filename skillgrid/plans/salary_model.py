@@ -45,7 +45,8 @@ def posting_features(wh: Warehouse) -> DataFrame:
 
 
 def training_rows(wh: Warehouse) -> DataFrame:
-    observations = marts.comparable_salaries(wh).withColumnRenamed("vacancy_id", "id")
+    # Midpoints of zero or less come from bounds that are no salaries.
+    observations = marts.comparable_salaries(wh).withColumnRenamed("vacancy_id", "id").filter("salary_mid > 0")
     return posting_features(wh).join(observations, "id").withColumn("label", F.col("salary_mid").cast("double"))
 
 
@@ -79,12 +80,14 @@ def train(wh: Warehouse, holdout: float = 0.2, seed: int = 42) -> SalaryModel:
         .join(overall, how="left")
         .select("label", F.coalesce("cell_mean", "overall").alias("prediction"))
     )
-    return SalaryModel(fitted, rmse, evaluator.evaluate(baseline))
+    # The split only measures; the model that is returned learns from all rows.
+    return SalaryModel(salary_pipeline(seed).fit(rows), rmse, evaluator.evaluate(baseline))
 
 
 def estimate_missing(wh: Warehouse, model: PipelineModel) -> DataFrame:
-    """Estimated midpoint for every active posting without a comparable salary."""
-    known = marts.comparable_salaries(wh).select(F.col("vacancy_id").alias("id"))
+    """Estimated midpoint for every active posting that publishes no salary in any currency or period."""
+    published = F.col("salary_from").isNotNull() | F.col("salary_to").isNotNull()
+    known = wh.salary_info.filter(published).select(F.col("vacancy_id").alias("id"))
     missing = posting_features(wh).join(known, "id", "left_anti")
     return model.transform(missing).select(
         F.col("id").alias("vacancy_id"),
