@@ -12,9 +12,13 @@ Each step maps (current table, batch) to the next table with joins:
 * each table is merged with one outer join on its key, so an update
   overwrites every business column (nulls included) and keeps identity
   columns, while untouched rows pass through unchanged;
-* new surrogate ids come from a 63-bit hash of the natural key, computed
-  independently on every executor (no global numbering, no driver round
-  trip); ``audit_unique_keys`` would expose a collision.
+* new posting ids follow the largest id in use; every partition numbers its
+  own rows from where the one before it ends, so ids never collide and no
+  single task numbers all rows.
+
+A batch may hold several files.  The result is that of merging them one after
+another: roles and skills come from the last record per key of *each* file, and
+a salary that any file removed is new when a later file brings it back.
 
 One ``run_ts`` stamps every row the run writes.
 """
@@ -41,11 +45,6 @@ BUSINESS_COLUMNS = [
 ]
 
 
-def hashed_id(*parts: Column) -> Column:
-    """A non-negative 63-bit id derived from the given key columns."""
-    return F.xxhash64(*parts).bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF))
-
-
 def dedupe_last_wins(batch: DataFrame) -> DataFrame:
     """One row per natural key: the full record that arrived last."""
     record = F.struct(*[F.col(c) for c in batch.columns])
@@ -54,6 +53,15 @@ def dedupe_last_wins(batch: DataFrame) -> DataFrame:
     return last.select("_last.*")
 
 
+def last_of_each_file(batch: DataFrame) -> DataFrame:
+    """Natural key, role, skills and salary of the last record per key in every file."""
+    order = F.struct(*[F.col(c) for c in ARRIVAL])
+    last = batch.groupBy("file_name", *NATURAL_KEY).agg(
+        F.max_by(F.struct("role", "skills", "salary"), order).alias("_last")
+    )
+    return last.select(*NATURAL_KEY, "_last.*")
+
+
 def _payload_checksum(payload: Column) -> Column:
     return F.sha2(canonical_json(payload), 256)
 
@@ -124,7 +132,10 @@ def upsert_skills(skills: DataFrame, batch: DataFrame, run_ts: datetime) -> Data
 
 
 def upsert_vacancies(vacancies: DataFrame, batch: DataFrame, roles: DataFrame, run_ts: datetime) -> DataFrame:
-    """Overwrite batch postings by natural key (nulls included), insert new ones, keep the rest."""
+    """Overwrite batch postings by natural key (nulls included), insert new ones, keep the rest.
+
+    Inserted postings have a null id until :func:`number_new_postings`.
+    """
     ts = F.lit(run_ts).cast("timestamp")
     role_ids = roles.select(F.col("id").alias("b_role_id"), F.col("role_code").alias("b_role_code"))
     incoming = batch.select(
@@ -141,7 +152,7 @@ def upsert_vacancies(vacancies: DataFrame, batch: DataFrame, roles: DataFrame, r
         return F.when(in_batch, F.col(f"b_{column}")).otherwise(F.col(column)).alias(column)
 
     return merged.select(
-        F.when(is_new, hashed_id(F.col("source_name"), F.col("source_vacancy_id"))).otherwise(F.col("id")).alias("id"),
+        "id",
         "source_name",
         "source_vacancy_id",
         F.when(in_batch, F.col("b_role_id")).otherwise(F.col("role_id")).alias("role_id"),
@@ -153,6 +164,29 @@ def upsert_vacancies(vacancies: DataFrame, batch: DataFrame, roles: DataFrame, r
     )
 
 
+def largest_posting_id(wh: Warehouse) -> int:
+    """The largest id that a posting has or that a salary, link or payload refers to (0 if none)."""
+    ids = wh.vacancies.select("id")
+    for child in (wh.salary_info, wh.vacancy_skills, wh.raw_source_metadata):
+        ids = ids.union(child.select("vacancy_id"))
+    return max(ids.agg(F.max("id")).first()[0] or 0, 0)
+
+
+def number_new_postings(vacancies: DataFrame, largest_used: int) -> DataFrame:
+    """Write the postings, and give each one without an id its own above ``largest_used``."""
+    # monotonically_increasing_id: the partition above bit 33, the row within it below.
+    rows = materialize(vacancies.withColumn("_row", F.monotonically_increasing_id()), "postings")
+    place = F.col("_row").bitwiseAND(F.lit((1 << 33) - 1))
+    rows = rows.withColumn("_part", F.shiftright("_row", 33))
+    sizes = rows.filter(F.col("id").isNull()).groupBy("_part").agg((F.max(place) + 1).alias("_size"))
+    before = F.sum("_size").over(Window.orderBy("_part")) - F.col("_size")
+    starts = sizes.select("_part", (before + F.lit(largest_used + 1)).alias("_start"))
+    # One row per partition of the written table, so it is always small enough to broadcast.
+    return rows.join(F.broadcast(starts), "_part", "left").select(
+        F.coalesce(F.col("id"), F.col("_start") + place).alias("id"), *[c for c in vacancies.columns if c != "id"]
+    )
+
+
 def batch_posting_ids(vacancies_after: DataFrame, batch: DataFrame) -> DataFrame:
     """(vacancy_id, natural key) of every stored posting whose key is in the batch."""
     return vacancies_after.select(F.col("id").alias("vacancy_id"), *NATURAL_KEY).join(
@@ -167,16 +201,21 @@ def _with_natural_key(table: DataFrame, vacancies_after: DataFrame) -> DataFrame
     return table.join(keys, "vacancy_id", "left")
 
 
-def sync_salaries(salaries: DataFrame, vacancies_after: DataFrame, batch: DataFrame, run_ts: datetime) -> DataFrame:
+def sync_salaries(
+    salaries: DataFrame, vacancies_after: DataFrame, batch: DataFrame, removed: DataFrame, run_ts: datetime
+) -> DataFrame:
     """Upsert each batch posting's salary, or delete its rows when the new record has none.
 
+    ``removed`` holds the natural keys whose salary some file of the batch
+    removed: their stored rows are gone, whatever a later file brings.
     Returns the whole table with each row's posting natural key (null for orphans).
     """
     ts = F.lit(run_ts).cast("timestamp")
     targets = batch_posting_ids(vacancies_after, batch).join(
         batch.select(*NATURAL_KEY, F.col("salary").alias("b_salary")), NATURAL_KEY
     ).select("vacancy_id", "b_salary", F.lit(True).alias("_target"))
-    merged = salaries.withColumn("_stored", F.lit(True)).join(targets, "vacancy_id", "full_outer")
+    kept = salaries.join(batch_posting_ids(vacancies_after, removed), "vacancy_id", "left_anti")
+    merged = kept.withColumn("_stored", F.lit(True)).join(targets, "vacancy_id", "full_outer")
     targeted = F.coalesce(F.col("_target"), F.lit(False))
     has_new = F.col("b_salary").isNotNull()
     out = merged.filter(~targeted | has_new).select(
@@ -211,8 +250,12 @@ def replace_skill_links(
 def upsert_raw_payloads(
     raw: DataFrame, vacancies_after: DataFrame, batch: DataFrame, run_ts: datetime
 ) -> DataFrame:
-    """Keep the latest raw payload and its provenance for each batch posting."""
+    """Keep the latest raw payload and its provenance for each batch posting.
+
+    A posting gets at most one new row, so its id above the largest one in use is free.
+    """
     ts = F.lit(run_ts).cast("timestamp")
+    new_id = F.col("vacancy_id") + F.lit(raw.agg(F.max("id")).first()[0] or 0)
     targets = batch_posting_ids(vacancies_after, batch).join(
         batch.select(
             *NATURAL_KEY,
@@ -225,7 +268,7 @@ def upsert_raw_payloads(
     merged = raw.join(targets, "vacancy_id", "full_outer")
     in_batch = F.col("b_payload").isNotNull()
     out = merged.select(
-        F.when(F.col("id").isNull(), hashed_id(F.lit("raw"), F.col("vacancy_id"))).otherwise(F.col("id")).alias("id"),
+        F.coalesce(F.col("id"), new_id).alias("id"),
         "vacancy_id",
         F.when(in_batch, F.col("b_source")).otherwise(F.col("source_name")).alias("source_name"),
         F.when(in_batch, F.col("b_url")).otherwise(F.col("source_url")).alias("source_url"),
@@ -240,14 +283,18 @@ def upsert_raw_payloads(
 
 
 def merge_batch(wh: Warehouse, batch: DataFrame, run_ts: datetime, deduped: bool = False) -> MergeResult:
-    """Merge a batch of normalised postings into the warehouse (all six tables)."""
-    # The batch feeds six merges; write it once so normalisation runs once.
+    """Merge a batch of normalised postings into the warehouse (all six tables).
+
+    A ``deduped`` batch holds one record per posting and counts as one file.
+    """
+    # The batch feeds six merges, so what they need of it is written first.
     last = materialize(batch if deduped else dedupe_last_wins(batch), "batch")
-    roles = upsert_roles(wh.job_roles, last, run_ts)
-    skills = upsert_skills(wh.skill_catalog, last, run_ts)
-    # The child tables all need the merged postings' ids, so the postings are merged once and written.
-    vacancies = materialize(upsert_vacancies(wh.vacancies, last, roles, run_ts), "postings")
-    salaries = sync_salaries(wh.salary_info, vacancies, last, run_ts)
+    per_file = last if deduped else materialize(last_of_each_file(batch), "batch-by-file")
+    roles = upsert_roles(wh.job_roles, per_file, run_ts)
+    skills = upsert_skills(wh.skill_catalog, per_file, run_ts)
+    vacancies = number_new_postings(upsert_vacancies(wh.vacancies, last, roles, run_ts), largest_posting_id(wh))
+    removed = per_file.filter(F.col("salary").isNull()).select(*NATURAL_KEY)
+    salaries = sync_salaries(wh.salary_info, vacancies, last, removed, run_ts)
     links = replace_skill_links(wh.vacancy_skills, vacancies, skills, last, run_ts)
     raw = upsert_raw_payloads(wh.raw_source_metadata, vacancies, last, run_ts)
     new_wh = Warehouse(
