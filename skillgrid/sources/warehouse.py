@@ -8,8 +8,6 @@ read from disk.
 
 from __future__ import annotations
 
-import json
-import os
 from dataclasses import dataclass, fields, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +15,7 @@ from pyspark.sql import functions as F
 
 from skillgrid import schemas
 from skillgrid.functions.numeric import salary_midpoint
+from skillgrid.sources import control
 
 SNAPSHOT_MARKER = "_SNAPSHOT_COMPLETE"
 
@@ -91,29 +90,14 @@ def write_snapshot(warehouse: Warehouse, folder: str) -> str:
         if name == "salary_info":
             out = replace(warehouse, salary_info=out).salaries_with_mid()
         out.write.mode("errorifexists").parquet(table_path(folder, name))
-    _write_marker(warehouse.vacancies.sparkSession, folder, sorted(tables))
+    control.write_record(
+        warehouse.vacancies.sparkSession, f"{folder}/{SNAPSHOT_MARKER}", {"tables": sorted(tables)}
+    )
     return folder
 
 
-def _write_marker(spark: SparkSession, folder: str, names: list[str]) -> None:
-    body = json.dumps({"tables": names})
-    if "://" in folder and not folder.startswith("file:"):
-        spark.createDataFrame([(body,)], "value string").coalesce(1).write.text(f"{folder}/{SNAPSHOT_MARKER}")
-        return
-    local = folder.removeprefix("file:")
-    os.makedirs(local, exist_ok=True)
-    with open(os.path.join(local, SNAPSHOT_MARKER), "w", encoding="utf-8") as handle:
-        handle.write(body)
-
-
-def is_complete_snapshot(folder: str) -> bool:
-    local = folder.removeprefix("file:")
-    return os.path.exists(os.path.join(local, SNAPSHOT_MARKER))
-
-
 def read_snapshot(spark: SparkSession, folder: str) -> Warehouse:
     """Read a snapshot written by :func:`write_snapshot`; refuses incomplete ones."""
-    if not is_complete_snapshot(folder):
+    if not control.exists(spark, f"{folder}/{SNAPSHOT_MARKER}"):
         raise FileNotFoundError(f"no complete warehouse snapshot in {folder}")
-    wh = Warehouse.read(spark, folder)
-    return wh
+    return Warehouse.read(spark, folder)
