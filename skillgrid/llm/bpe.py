@@ -29,6 +29,7 @@ WORD_END = "</w>"
 END = "\n"  # stands for the word end in the automaton; no byte is written with this character
 WORDS_KEPT = 400_000
 WORD_LENGTH_KEPT = 64
+PAIRS_KEPT = 500_000
 # Texts of these characters alone need no Unicode normalisation and split alike in every library.
 UNUSUAL = re.compile(r"[^\t\n\r -~¡-ÿ]")
 
@@ -137,6 +138,8 @@ class WordBpe:
                 known = self._merge_by_rank(self._texts[token]) == [token]
             else:
                 known = self._merge_by_rank(self._texts[before] + self._texts[token]) == [before, token]
+            if len(self._compatible) >= PAIRS_KEPT:
+                self._compatible.clear()
             self._compatible[before, token] = known
         return known
 

@@ -50,6 +50,18 @@ def test_encoding_equals_the_library_on_any_text(library):
         assert own.decode(own.encode(text)) == library.decode(ids, skip_special_tokens=False)
 
 
+def test_encoding_does_not_depend_on_what_is_remembered(library, monkeypatch):
+    monkeypatch.setattr(bpe, "PAIRS_KEPT", 3)
+    monkeypatch.setattr(bpe, "WORDS_KEPT", 3)
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        own = bpe.WordBpe(file.read())
+    rng = random.Random(2)
+    for _ in range(200):
+        text = " ".join("".join(rng.choices("abcdethinrs", k=9)) for _ in range(5))
+        assert own.encode(text) == np.array(library.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        assert len(own._compatible) <= 3
+
+
 def test_token_digests_of_odd_documents(spark, odd_documents, library):
     vocabulary = bpe.load_vocabulary(spark, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     got = {r["doc_id"]: r for r in bpe.token_digests(odd_documents, vocabulary).collect()}
