@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skillgrid.functions import numeric as N
+from skillgrid.session import materialize
 from skillgrid.sources.warehouse import Warehouse
 
 CELL = ["role_code", "role_name", "seniority_level"]
@@ -155,18 +156,42 @@ def approx_junior_salary_median(wh: Warehouse) -> DataFrame:
     return junior_roles_overview(wh, median=N.approx_median)
 
 
-def _observations_with_skills(wh: Warehouse, cell: list[str]) -> tuple[DataFrame, DataFrame]:
-    """(observations, observation-skill pairs) of active postings with a comparable salary."""
-    active = active_postings(wh)
-    observations = active.join(comparable_salaries(wh).withColumnRenamed("vacancy_id", "id"), "id").select(
-        "id", *cell, "salary_mid"
+def _salaries_by_skill(wh: Warehouse, cell: list[str], skill: list[str]) -> DataFrame:
+    """Per cell, skill and salary value: how many observations have the skill (n_with) and lack it (n_without).
+
+    A cell's skills are those of its postings with a comparable salary.  Every
+    observation is counted once for each skill it has and once for the whole
+    cell.  These counts are small next to the facts and written once, so the
+    facts are read once; what lacks a skill is the difference of two counts.
+    """
+    postings = active_postings(wh).withColumnRenamed("id", "vacancy_id")
+    catalog = wh.skill_catalog.select(F.col("id").alias("skill_id"), F.struct(*skill).alias("skill"))
+    skill_sets = (
+        wh.vacancy_skills.select("vacancy_id", "skill_id")
+        .join(catalog, "skill_id")
+        .groupBy("vacancy_id")
+        .agg(F.collect_set("skill").alias("skills"))
     )
-    observed = observations.select("id").distinct()
-    has_skill = (
-        posting_skills(wh, active.join(observed, "id", "left_semi"))
-        .select(F.col("vacancy_id").alias("id"), *SKILL)
+    whole_cell = F.array(F.lit(None).cast(catalog.schema["skill"].dataType))
+    counts = (
+        comparable_salaries(wh)
+        .join(postings, "vacancy_id")
+        .join(skill_sets, "vacancy_id", "left")
+        .select(*cell, "salary_mid", F.explode(F.coalesce(F.concat(whole_cell, "skills"), whole_cell)).alias("skill"))
+        .groupBy(*cell, "skill", "salary_mid")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    counts = materialize(counts, "salary-counts")
+    having = counts.filter(F.col("skill").isNotNull()).withColumnRenamed("n", "n_with")
+    everyone = counts.filter(F.col("skill").isNull()).drop("skill").withColumnRenamed("n", "n_all")
+    n_with = F.coalesce("n_with", F.lit(0))
+    return (
+        having.select(*cell, "skill")
+        .distinct()
+        .join(everyone, cell)
+        .join(having, [*cell, "skill", "salary_mid"], "left")
+        .select(*cell, "skill.*", "salary_mid", n_with.alias("n_with"), (F.col("n_all") - n_with).alias("n_without"))
     )
-    return observations, has_skill
 
 
 def _premium_columns(with_med: Column, without_med: Column) -> list[Column]:
@@ -178,74 +203,56 @@ def _premium_columns(with_med: Column, without_med: Column) -> list[Column]:
     ]
 
 
+def _premium_rows(stats: DataFrame) -> DataFrame:
+    """The premium mart from counts and medians per cell and skill; rows with an empty side are dropped."""
+    return stats.filter((F.col("n_with") > 0) & (F.col("n_without") > 0)).select(
+        *CELL,
+        *SKILL,
+        F.col("n_with").cast("bigint").alias("vacancies_with_skill"),
+        F.col("n_without").cast("bigint").alias("vacancies_without_skill"),
+        *_premium_columns(F.col("with_med"), F.col("without_med")),
+    )
+
+
 def skill_salary_premium(wh: Warehouse) -> DataFrame:
     """Median comparable salary with versus without each skill, within every cell.
 
-    Exact medians without a postings-by-skills expansion: observations are
-    counted per (cell, salary value), and per (cell, skill, value) for those
-    with the skill; the "without" weight of a value is the difference.  Both
-    medians are weighted percentiles over distinct values, so a hot cell costs
-    memory in proportion to its distinct salaries, not its rows.
+    Both medians are weighted percentiles over distinct salary values, so a
+    hot cell costs memory in proportion to its distinct salaries, not its rows.
     """
-    observations, has_skill = _observations_with_skills(wh, CELL)
-    value_counts = observations.groupBy(*CELL, "salary_mid").agg(F.count(F.lit(1)).alias("n_all"))
-    with_counts = (
-        observations.join(has_skill, "id")
-        .groupBy(*CELL, *SKILL, "salary_mid")
-        .agg(F.count(F.lit(1)).alias("n_with"))
-    )
-    universe = with_counts.select(*CELL, *SKILL).distinct()
-    weighted = (
-        universe.join(value_counts, CELL)
-        .join(with_counts, [*CELL, *SKILL, "salary_mid"], "left")
-        .select(
-            *CELL,
-            *SKILL,
-            "salary_mid",
-            F.coalesce("n_with", F.lit(0)).alias("n_with"),
-            (F.col("n_all") - F.coalesce("n_with", F.lit(0))).alias("n_without"),
-        )
-    )
-    stats = weighted.groupBy(*CELL, *SKILL).agg(
+    stats = _salaries_by_skill(wh, CELL, SKILL).groupBy(*CELL, *SKILL).agg(
         F.sum("n_with").alias("n_with"),
         F.sum("n_without").alias("n_without"),
         N.exact_median(F.col("salary_mid"), F.col("n_with")).alias("with_med"),
         N.exact_median(F.col("salary_mid"), F.col("n_without")).alias("without_med"),
     )
-    return stats.filter((F.col("n_with") > 0) & (F.col("n_without") > 0)).select(
-        *CELL,
-        *SKILL,
-        F.col("n_with").cast("bigint").alias("vacancies_with_skill"),
-        F.col("n_without").cast("bigint").alias("vacancies_without_skill"),
-        *_premium_columns(F.col("with_med"), F.col("without_med")),
-    )
+    return _premium_rows(stats)
 
 
 def approx_skill_salary_premium(wh: Warehouse) -> DataFrame:
-    """skill_salary_premium with sketch-based medians.
+    """skill_salary_premium for cells with very many distinct salaries.
 
-    Each observation carries the skills of its posting and is paired with the
-    cell's skill universe (a small broadcast of cells x skills), then both
-    sides feed mergeable quantile sketches in one partial aggregation.
+    Each median is the first salary that at least half of its side's
+    observations reach up to: an observed value, never one between two.  It
+    comes from running totals over sorted rows, which can spill to disk.
     """
-    observations, has_skill = _observations_with_skills(wh, CELL)
-    skill_sets = has_skill.groupBy("id").agg(F.collect_set("skill_slug").alias("skill_set"))
-    universe = observations.join(has_skill, "id").select(*CELL, *SKILL).distinct()
-    paired = observations.join(skill_sets, "id", "left").join(universe, CELL)
-    has = F.coalesce(F.array_contains(F.col("skill_set"), F.col("skill_slug")), F.lit(False))
-    stats = paired.groupBy(*CELL, *SKILL).agg(
-        F.count_if(has).alias("n_with"),
-        F.count_if(~has).alias("n_without"),
-        N.approx_median(F.when(has, F.col("salary_mid"))).alias("with_med"),
-        N.approx_median(F.when(~has, F.col("salary_mid"))).alias("without_med"),
+    side = Window.partitionBy(*CELL, *SKILL)
+    upto = side.orderBy("salary_mid")
+    rows = _salaries_by_skill(wh, CELL, SKILL).select(
+        "*",
+        *(
+            (2 * F.sum(n).over(upto) >= F.sum(n).over(side)).alias(f"{n}_half")
+            for n in ("n_with", "n_without")
+        ),
     )
-    return stats.filter((F.col("n_with") > 0) & (F.col("n_without") > 0)).select(
-        *CELL,
-        *SKILL,
-        F.col("n_with").cast("bigint").alias("vacancies_with_skill"),
-        F.col("n_without").cast("bigint").alias("vacancies_without_skill"),
-        *_premium_columns(F.col("with_med"), F.col("without_med")),
+    median = lambda half: F.min(F.when(F.col(half), F.col("salary_mid"))).cast("decimal(13,3)")
+    stats = rows.groupBy(*CELL, *SKILL).agg(
+        F.sum("n_with").alias("n_with"),
+        F.sum("n_without").alias("n_without"),
+        median("n_with_half").alias("with_med"),
+        median("n_without_half").alias("without_med"),
     )
+    return _premium_rows(stats)
 
 
 def share_metric(wh: Warehouse) -> DataFrame:
@@ -269,35 +276,15 @@ def share_metric(wh: Warehouse) -> DataFrame:
 
 def premium_metric(wh: Warehouse) -> DataFrame:
     """Per role and skill, the relative premium of postings with the skill, all seniorities pooled."""
-    role = ["role_code"]
-    observations, has_skill = _observations_with_skills(wh, role)
-    value_counts = observations.groupBy(*role, "salary_mid").agg(F.count(F.lit(1)).alias("n_all"))
-    with_counts = (
-        observations.join(has_skill.select("id", "skill_slug"), "id")
-        .groupBy(*role, "skill_slug", "salary_mid")
-        .agg(F.count(F.lit(1)).alias("n_with"))
-    )
-    universe = with_counts.select(*role, "skill_slug").distinct()
-    weighted = (
-        universe.join(value_counts, role)
-        .join(with_counts, [*role, "skill_slug", "salary_mid"], "left")
-        .select(
-            *role,
-            "skill_slug",
-            "salary_mid",
-            F.coalesce("n_with", F.lit(0)).alias("n_with"),
-            (F.col("n_all") - F.coalesce("n_with", F.lit(0))).alias("n_without"),
-        )
-    )
-    stats = weighted.groupBy(*role, "skill_slug").agg(
+    key = ["role_code", "skill_slug"]
+    stats = _salaries_by_skill(wh, key[:1], key[1:]).groupBy(*key).agg(
         F.sum("n_without").alias("n_without"),
         N.exact_median(F.col("salary_mid"), F.col("n_with")).alias("with_med"),
         N.exact_median(F.col("salary_mid"), F.col("n_without")).alias("without_med"),
     )
     without_med = F.when(F.col("n_without") > 0, F.col("without_med"))
     return stats.select(
-        *role,
-        "skill_slug",
+        *key,
         F.col("with_med").cast("double").alias("median_with"),
         without_med.cast("double").alias("median_without"),
         N.premium_pct(F.col("with_med"), without_med).alias("premium_pct"),

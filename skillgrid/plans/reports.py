@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skillgrid.plans import marts, serving
+from skillgrid.session import materialize
 from skillgrid.sources.warehouse import Warehouse
 
 DEFAULT_LEVELS = ("junior", "intern")
@@ -57,7 +58,10 @@ def skill_options(
     wh: Warehouse, role_code: str | None = None, seniority_levels: Sequence[str] | None = DEFAULT_LEVELS
 ) -> DataFrame:
     """Distinct skills of the slice's top-skill rows in case-insensitive order; the first three are preselected."""
-    top = serving.query_top_skills(wh, role_code, seniority_levels, SLICE_RANK_LIMIT)
+    return _options(serving.query_top_skills(wh, role_code, seniority_levels, SLICE_RANK_LIMIT))
+
+
+def _options(top: DataFrame) -> DataFrame:
     options = top.select("skill_name", "skill_slug").distinct()
     numbered = serving.with_position(
         options, F.lower("skill_name"), F.col("skill_name"), F.col("skill_slug")
@@ -117,8 +121,9 @@ def role_skill_matrix(wh: Warehouse, seniority_levels: Sequence[str] | None = DE
 
     A pivot on role (the roles are those of the slice, at most the stored
     roles) followed by an unpivot fills every combination without pairing rows.
+    The pivot looks up the roles first, so the slice is written once for both.
     """
-    top = serving.query_top_skills(wh, None, seniority_levels, SLICE_RANK_LIMIT)
+    top = materialize(serving.query_top_skills(wh, None, seniority_levels, SLICE_RANK_LIMIT), "top-skills")
     wide = top.groupBy("seniority_level", "skill_name").pivot("role_code").agg(F.max("vacancy_share"))
     role_columns = [c for c in wide.columns if c not in ("seniority_level", "skill_name")]
     if not role_columns:
@@ -187,10 +192,11 @@ def market_summary(
     """One-row summary of a slice: skills, rows, leading skill, largest premium, roles, trend points.
 
     The parts are tagged, unioned and reduced by one global aggregate, which
-    always yields exactly one row.
+    always yields exactly one row.  Three of the parts need the slice's top
+    skills, which are therefore written once.
     """
-    top = serving.query_top_skills(wh, role_code, seniority_levels, SLICE_RANK_LIMIT)
-    options = skill_options(wh, role_code, seniority_levels).filter(F.col("is_default"))
+    top = materialize(serving.query_top_skills(wh, role_code, seniority_levels, SLICE_RANK_LIMIT), "top-skills")
+    options = _options(top).filter(F.col("is_default"))
     first_skill = options.filter(F.col("position") == 1).select("skill_slug")
     premiums = serving.apply_filters(
         marts.skill_salary_premium(wh), role_code=role_code, seniority_level=seniority_levels

@@ -1,4 +1,4 @@
-"""Sketch-based median variants keep the exact marts' rows and counts."""
+"""Approximate median variants keep the exact marts' rows and counts."""
 
 import os
 
