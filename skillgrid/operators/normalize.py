@@ -25,6 +25,17 @@ def required_errors(f: Column) -> Column:
     )
 
 
+def without_errors(resolved: DataFrame) -> DataFrame:
+    """The resolved records that miss no required field.
+
+    The optimizer moves conditions on plain columns below the cleaning of
+    fields, which would then be repeated for every field they mention.  It
+    leaves those on a column with a random part in place.  That part is below
+    1 and changes nothing in a comparison of whole numbers.
+    """
+    return resolved.withColumn("_flaws", F.size("errors") + F.rand(0)).filter(F.col("_flaws") < 1).drop("_flaws")
+
+
 def salary_record(f: Column) -> Column:
     """struct of the salary when at least one bound parses, else null."""
     lo = parse_amount(f["c_salary_from"])
@@ -94,7 +105,7 @@ def normalize_postings(feed: DataFrame, keep_invalid: bool = False) -> DataFrame
     """
     resolved = with_resolved(feed)
     if not keep_invalid:
-        resolved = resolved.filter(F.size("errors") == 0)
+        resolved = without_errors(resolved)
     with_items = resolved.withColumn("_items", skill_items(F.col("f")))
     cols = normalized_columns(F.col("f"), F.col("_items"))
     extra = ["errors"] if keep_invalid else []
@@ -259,7 +270,7 @@ def unmatched_skill_terms(feed: DataFrame) -> DataFrame:
 
 def unclassified_titles(feed: DataFrame) -> DataFrame:
     """Lower-cased titles of valid records that fall through to other_data_role, with hint counts."""
-    resolved = with_resolved(feed).filter(F.size("errors") == 0)
+    resolved = without_errors(with_resolved(feed))
     role = R.classify_role(F.coalesce(F.col("f.c_title"), F.lit("")), F.col("f.c_role_hint"))
     fallthrough = resolved.filter(role["code"] == R.FALLBACK_ROLE[0])
     return fallthrough.groupBy(F.lower(F.col("f.c_title")).alias("title")).agg(

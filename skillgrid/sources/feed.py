@@ -48,6 +48,17 @@ _KEYS = list(dict.fromkeys(k for aliases in FIELD_ALIASES.values() for k in alia
 SOURCE_NAMES = ("hh_ru", "habr_career", "superjob", "manual")
 
 
+def _stands_alone(text: Column) -> Column:
+    """True if ``text`` parses as the only element of an array; text behind a stray ``]`` goes unnoticed."""
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    return F.try_variant_get(listed, "$[0]", "variant").isNotNull() & F.try_variant_get(listed, "$[1]", "variant").isNull()
+
+
+def _is_key_value(text: Column) -> Column:
+    """True if ``text`` parses as the value of a key; text behind a stray ``}`` goes unnoticed."""
+    return F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull()
+
+
 def is_one_json_value(text: Column) -> Column:
     """True if ``text`` is a single JSON value and nothing else.
 
@@ -55,15 +66,16 @@ def is_one_json_value(text: Column) -> Column:
     stay hidden both inside an array, where it must not be a second element,
     and as the value of a key.
     """
-    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    keyed = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
-    alone = F.try_variant_get(listed, "$[0]", "variant").isNotNull() & F.try_variant_get(listed, "$[1]", "variant").isNull()
-    return F.coalesce(alone & keyed.isNotNull(), F.lit(False))
+    return F.coalesce(_stands_alone(text) & _is_key_value(text), F.lit(False))
 
 
 def is_json_object(text: Column) -> Column:
-    """True if ``text`` is one JSON object and nothing else."""
-    return F.coalesce(text.rlike(r"^[ \t\n\r]*\{"), F.lit(False)) & is_one_json_value(text)
+    """True if ``text`` is one JSON object and nothing else.
+
+    Only an object followed by ``]`` needs the second way of parsing.
+    """
+    whole = _stands_alone(text) & F.when(text.rlike(r"\}[ \t\n\r]*\]"), _is_key_value(text)).otherwise(F.lit(True))
+    return F.coalesce(text.rlike(r"^[ \t\n\r]*\{") & whole, F.lit(False))
 
 
 _STRING_OR_NUMBER = r'(?s)("[^"\\]*+(?:\\.[^"\\]*+)*+")|(-?\d[0-9.eE+\-]*+)'
