@@ -36,13 +36,15 @@ def validity_intervals(history: DataFrame) -> DataFrame:
     tells whether the pattern was put on the list or taken off.  Of several
     changes at one time, being listed wins.  Changes that change nothing are
     passed over, and rows with a null in any of these columns are ignored.
+    As in URLs, case counts in a pattern's path but not in its host.
     """
     columns = ["list_name", "pattern", "listed", "changed_at"]
     own = Window.partitionBy("list_name", "pattern").orderBy("changed_at")
+    pattern = F.concat(F.lower(F.regexp_extract("pattern", "^[^/]*", 0)), F.regexp_extract("pattern", "(?s)/.*", 0))
     return (
         history.select(*columns)
         .dropna(subset=columns)
-        .groupBy("list_name", F.lower("pattern").alias("pattern"), "changed_at")
+        .groupBy("list_name", pattern.alias("pattern"), "changed_at")
         .agg(F.max("listed").alias("listed"))
         .filter(F.col("pattern") != "")
         .withColumn("before", F.lag("listed", 1, False).over(own))

@@ -96,6 +96,7 @@ def test_entries_count_only_while_listed(spark):
         ("ads", "example.com", False, day(20)),
         ("ads", "example.com", True, day(30)),
         ("spam", "example.com/bad", True, day(0)),
+        ("spam", "Example.com/Wiki/Foo", True, day(0)),
         (None, "example.com", True, day(0)),
         ("ads", "com", False, day(0)),
     ]
@@ -110,14 +111,17 @@ def test_entries_count_only_while_listed(spark):
         (7, None, day(40), "x"),
         (8, "http://example.com/", None, "x"),
         (9, "no url", day(40), "x"),
+        (10, "http://EXAMPLE.com/Wiki/Foo", day(5), "x"),
+        (11, "http://example.com/wiki/foo", day(5), "x"),
     ]
     got = url_lists.judge_captures(
         spark.createDataFrame(captures, "capture_id long, url string, fetched_at timestamp, pattern string"),
         spark.createDataFrame(history, "list_name string, pattern string, listed boolean, changed_at timestamp"),
     ).collect()
-    assert len(got) == 9
+    assert len(got) == 11
     assert {r["capture_id"]: r["entries"] for r in got} == {
         1: [], 2: ["ads:example.com"], 3: ["ads:example.com"], 4: ["spam:example.com/bad"], 5: [], 6: ["ads:example.com"], 7: [], 8: [], 9: [],
+        10: ["spam:example.com/Wiki/Foo"], 11: [],
     }
 
 
