@@ -27,6 +27,10 @@ MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE,
 )
 INLINE = set("a abbr b bdi bdo cite code em font i kbd mark q s samp small span strong sub sup time u var wbr".split())
+CHUNK = re.compile(rb"(?:\r?\n)?([0-9a-f]{1,15})[ \t]*(?:;[^\n]*)?\r?\n", re.IGNORECASE)
+CUT_SHORT = re.compile(rb"\r?(?:\n[0-9a-f]*[ \t]*(?:;[^\n]*)?\r?)?\Z", re.IGNORECASE)
+READABLE = re.compile(rb"\xff\xfe|\xfe\xff|[^\x00-\x08\x0e-\x1a\x1c-\x1f]*\Z")  # UTF-16, or no control characters
+PACKED = set("gzip x-gzip deflate compress x-compress br zstd".split())
 CHARSET = re.compile(rb"""charset\s*=\s*["']?([\w.:-]+)""", re.IGNORECASE)
 
 
@@ -45,18 +49,59 @@ def plain_text(markup: str) -> str:
     return "\n".join(line for line in lines if line)
 
 
-def _payload(body: bytes, encoding: str) -> bytes:
-    """The body without its content encoding; what can't be unpacked stays as it is."""
-    if encoding in ("gzip", "x-gzip", "deflate"):
+def _join_chunks(body: bytes) -> bytes | None:
+    """The data of a chunked body, as far as it was received; null if a later chunk is damaged.
+
+    A body that doesn't start with a chunk was joined before it was stored.
+    """
+    parts, at = [], 0
+    while chunk := CHUNK.match(body, at):
+        at = chunk.end() + int(chunk[1], 16)
+        parts.append(body[chunk.end() : at])
+        if at == chunk.end() or at >= len(body):
+            return b"".join(parts)
+    if not parts:
+        return body
+    return b"".join(parts) if CUT_SHORT.match(body, at) else None
+
+
+def _inflate(body: bytes, window: int) -> bytes:
+    """All members of a gzip body, or the one stream of another; what follows them is padding."""
+    parts = []
+    while not parts or body.startswith(b"\x1f\x8b"):
+        stream = zlib.decompressobj(window)
+        parts.append(stream.decompress(body))
+        body = stream.unused_data.lstrip(b"\0")
+    return b"".join(parts)
+
+
+def _unpack(body: bytes, coding: str) -> bytes | None:
+    """The body without one coding; null if it can't be undone, as for codings other than gzip and deflate.
+
+    Some archives unpack bodies but keep the header, so a readable body stays as it is.
+    """
+    if coding == "chunked":
+        return _join_chunks(body)
+    if coding not in PACKED or READABLE.match(body):
+        return body
+    for window in (47, -15):  # gzip or zlib by their header, then deflate without one
         try:
-            return zlib.decompressobj(47).decompress(body)
+            return _inflate(body, window)
         except zlib.error:
-            return body
+            continue
+    return None
+
+
+def _payload(body: bytes, headers: dict[str, str]) -> bytes | None:
+    """The body without its transfer and content codings, the last applied undone first; null if one can't be."""
+    codings = ",".join(headers.get(name, "") for name in ("content-encoding", "transfer-encoding"))
+    for coding in reversed(codings.lower().split(",")):
+        body = None if body is None else _unpack(body, coding.strip())
     return body
 
 
 def read_response(block: bytes | None) -> tuple:
-    """Status, headers, charset, digests and text of an HTTP response; the text is null for other media."""
+    """Status, headers, charset, digests and text of an HTTP response; the text is null for other media and packed bodies that can't be unpacked."""
     block = bytes(block or b"")
     head, gap, body = block.partition(b"\r\n\r\n")
     first, *lines = head.decode("latin-1").split("\r\n")
@@ -67,8 +112,8 @@ def read_response(block: bytes | None) -> tuple:
     status = re.match(r"HTTP/\S+ +(\d{3})\b", first)
     media = by_name.get("content-type", "text/html").lower()
     text = charset = None
-    if re.match(r"text/|application/xhtml", media):
-        payload = _payload(body, by_name.get("content-encoding", "").lower())
+    payload = _payload(body, by_name) if re.match(r"text/|application/xhtml", media) else None
+    if payload is not None:
         named = CHARSET.search(media.encode("latin-1")) or CHARSET.search(payload[:2048])
         charset = named[1].decode("latin-1").lower() if named else "utf-8"
         try:
@@ -113,7 +158,8 @@ def derive_records(responses: DataFrame) -> DataFrame:
     ``responses`` has (record_id, target_uri, warc_date, block): the record's
     id as written in its header, the URI, the date as text, and the bytes of
     the HTTP response.  More columns are ignored.  A block that is no HTTP
-    response, or null, gives a metadata record with its digest alone.
+    response, or null, gives a metadata record with its digest alone; a text
+    that can't be unpacked gives no conversion record.
     Repeated rows give repeated records.
 
     Returns warc_type, record_id, refers_to, target_uri, warc_date,

@@ -1,6 +1,7 @@
 """Vector searches, mixing, URL lists and WARC records, on small rows made up for the tests."""
 
 import gzip
+import zlib
 from datetime import datetime, timedelta
 
 import numpy as np
@@ -125,6 +126,29 @@ def test_entries_count_only_while_listed(spark):
     }
 
 
+def test_bodies_are_joined_and_unpacked():
+    # Responses and damage are made up for the test.
+    page = "<p>One</p><p>" + "two " * 50 + "é</p>"
+    text, raw = "One\n" + "two " * 50 + "é", page.encode()
+    chunked = lambda body, size=60: b"".join(b"%X;x=y\r\n%s\r\n" % (len(c), c) for c in (body[i : i + size] for i in range(0, len(body), size))) + b"0\r\n\r\n"
+
+    def read(body, *headers):
+        return warc.read_response(b"\r\n".join([b"HTTP/1.1 200 OK", b"Content-Type: text/html", *headers, b"", body]))[-1]
+
+    joined, zipped, deflated = b"Transfer-Encoding: chunked", b"Content-Encoding: gzip", b"Content-Encoding: deflate"
+    members = gzip.compress(raw[:40]) + gzip.compress(raw[40:])
+    assert read(chunked(raw), joined) == text
+    assert read(chunked(members), joined, zipped) == text
+    assert read(chunked(members), b"Transfer-Encoding: gzip, chunked") == text
+    assert read(members + b"\0\0", zipped) == text
+    assert read(zlib.compress(raw), deflated) == read(zlib.compress(raw)[2:-4], deflated) == text
+    assert read(raw, joined, zipped) == text  # joined and unpacked before it was stored
+    assert read(chunked(raw)[:80], joined) == read(raw[:62])  # cut short within the second chunk
+    assert read(chunked(raw).replace(b"\r\n3C;", b"\r\n?;", 1), joined) is None
+    assert read(gzip.compress(raw)[:10] + b"\xff" * 40, zipped) is None
+    assert read(bytes(range(256)), b"Content-Encoding: br") is None
+
+
 def test_derived_records_refer_to_their_response(spark, tmp_path):
     page = "<html><script>var t='</p>'</script><p>One &amp; <b>two</b></p><!-- x --><div>café"
     head = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=%s\r\nX-Note: a:b\r\n%s\r\n"
