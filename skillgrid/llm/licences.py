@@ -5,7 +5,8 @@ families and ordinary text apart.  It learns from known notices, cut and set
 into ordinary text in many ways, and from paragraphs of the corpus.  Notices
 kept out of training then calibrate how likely a paragraph is to be one at
 all; below even odds it is unknown.  A prediction counts as confirmed if the
-paragraph shares enough word pairs with a notice of that family.
+paragraph shares enough word pairs with a notice of that family and has the
+words that set the family apart from licences with nearly the same notice.
 """
 
 from __future__ import annotations
@@ -44,6 +45,21 @@ NOTICES = (
 )
 UNKNOWN = "unknown"
 
+# What sets a family apart, in words joined by spaces: CC BY from CC BY-ND, the GPL from the LGPL.
+# Families that are not listed have no siblings with like notices.
+_CC = r"\b(?:cc by|attribution)"
+_NC, _SA, _ND = r"(?:nc|non ?commercial)\b", r"(?:sa|share ?alike)\b", r"(?:nd|no ?deriv\w*)\b"
+SET_APART = {
+    "apache": r"\bapache",
+    "mit": r"\bmit\b(?! 0\b| no attribution)|\bany person obtaining\b",
+    "gpl": r"\bgpl|(?<!lesser )(?<!library )(?<!affero )\bgeneral public\b",
+    "bsd": r"\bbsd|\bredistribution and use\b",
+    "mpl": r"\bmozilla|\bmpl",
+    "cc-by": rf"{_CC}\b(?! (?:{_NC}|{_SA}|{_ND}))",
+    "cc-by-sa": rf"{_CC} {_SA}",
+    "cc-by-nc": rf"{_CC} {_NC}(?! (?:{_SA}|{_ND}))",
+}
+
 
 def words(text: Column) -> Column:
     """Lower-case words and numbers; hyphens and all other signs separate them."""
@@ -133,8 +149,9 @@ def find_licences(documents: DataFrame, model: LicenceModel, least_shared: float
 
     ``shared`` is the largest share of word pairs in common with a notice of
     the family, relative to the shorter of the two; ``confirmed`` tells
-    whether it reaches ``least_shared``.  Null and empty texts have no
-    paragraphs; repeated rows are scanned each.
+    whether it reaches ``least_shared`` and the paragraph has what sets the
+    family apart (``SET_APART``).  Null and empty texts have no paragraphs;
+    repeated rows are scanned each.
     """
     rows = paragraphs(documents).withColumn("tokens", words(F.col("paragraph"))).drop("paragraph")
     # Without any word pair of the vocabulary a paragraph scores like ordinary text, whatever its words.
@@ -150,6 +167,7 @@ def find_licences(documents: DataFrame, model: LicenceModel, least_shared: float
         F.array(*map(F.lit, model.names))[best].alias("family"),
         vector_to_array("known")[1].alias("probability"),
         word_pairs(F.col("tokens")).alias("pairs"),
+        F.array_join("tokens", " ").alias("said"),
     )
     templates = F.create_map(
         *(
@@ -167,4 +185,8 @@ def find_licences(documents: DataFrame, model: LicenceModel, least_shared: float
             lambda t: F.size(F.array_intersect("pairs", t)) / F.greatest(F.least(F.size(F.array_distinct("pairs")), F.size(F.array_distinct(t))), F.lit(1)),
         )
     )
-    return found.select("doc_id", "paragraph_no", "family", "probability", shared.alias("shared"), (shared >= least_shared).alias("confirmed"))
+    apart = F.lit(True)
+    for family, mark in SET_APART.items():
+        apart = apart & ((F.col("family") != family) | F.col("said").rlike(mark))
+    confirmed = (shared >= least_shared) & apart
+    return found.select("doc_id", "paragraph_no", "family", "probability", shared.alias("shared"), confirmed.alias("confirmed"))

@@ -223,3 +223,14 @@ def test_licence_families(spark, prose):
     assert {r["doc_id"]: r["family"] for r in got} == notices
     assert all(r["paragraph_no"] == 2 and r["confirmed"] for r in got)
     assert licences.find_licences(documents.limit(0), model).count() == 0
+    siblings = [
+        "Licensed under CC BY-ND 4.0.",
+        "Licensed under CC BY-NC-SA 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.",
+        "This work is licensed under the GNU Lesser General Public License, version 3.",
+        "SPDX-License-Identifier: LGPL-3.0-or-later",
+    ]
+    lines = [*siblings, *(n for _, n in licences.NOTICES)]
+    got = licences.find_licences(spark.createDataFrame([(i, t, "x", 1) for i, t in enumerate(lines)], SCHEMA), model).collect()
+    assert len(got) == len(lines)
+    assert {r["doc_id"]: r["family"] for r in got if r["confirmed"]} == {i + len(siblings): f for i, (f, _) in enumerate(licences.NOTICES)}
