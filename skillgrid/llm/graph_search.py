@@ -1,13 +1,15 @@
 """Approximate nearest neighbours by inner product, on a pruned directed graph per shard.
 
-Vectors are dealt to shards by hash.  In each shard, vectors join a graph in
+Vectors are dealt to shards by length and hash.  In each shard, vectors join a graph in
 growing batches: a greedy search proposes neighbours for each, and pruning
 keeps those that no kept neighbour already stands close to, with some slack,
 so that edges point in different directions and long ones survive.  A query
 walks every shard's graph with a beam of the best vectors seen so far.
 
 Inner products become distances by one more component, which brings all
-vectors of the shard to the same length.
+vectors of the shard to the same length.  Beside a far longer vector, the
+distances among the others would vanish in rounding, so a shard only holds
+vectors of similar length.
 """
 
 from __future__ import annotations
@@ -127,6 +129,12 @@ def _level(vectors: np.ndarray) -> np.ndarray:
     return np.column_stack([vectors / np.sqrt(top), np.sqrt(np.maximum(1 - squares / top, 0))]).astype(np.float32)
 
 
+def _length_band(vector: Column) -> Column:
+    """A number that vectors share only if none is over 16 times longer than another; unit vectors are mid-band."""
+    squares = F.aggregate(vector, F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double"))
+    return F.coalesce(F.floor(F.log2(squares) / 8 + 0.5), F.lit(-1000)).cast("int")
+
+
 def _with_graph(shard: pd.DataFrame, beam: int) -> pd.DataFrame:
     edges, start = build_graph(_level(matrix(shard["vector"])), beam)
     return shard.assign(number=range(len(shard)), edges=list(edges[:-1].astype(np.int32)), start=start)
@@ -174,11 +182,15 @@ def nearest_neighbours(
     """
     rows = embeddings.select("vec_id", F.col("embedding").alias("vector"))
     rows = rows.filter(F.col("vec_id").isNotNull() & usable(F.col("vector"), zero=False))
-    points = materialize(distinct_points(rows, k + 1), "points")
-    shards = max(1, -(-points.count() // shard_rows))
-    with_shard = points.select("vector", "ids", F.pmod(F.xxhash64("vector"), F.lit(shards)).cast("int").alias("shard"))
+    points = materialize(distinct_points(rows, k + 1).withColumn("band", _length_band(F.col("vector"))), "points")
+    shards, dealt = 0, []
+    for band, count in points.groupBy("band").count().sort("band").collect():
+        own = -(-count // shard_rows)
+        dealt.append(F.when(F.col("band") == band, F.pmod(F.xxhash64("vector"), F.lit(own)) + shards))
+        shards += own
+    with_shard = points.select("vector", "ids", F.coalesce(*dealt, F.lit(0)).cast("int").alias("shard"))
     schema = f"{with_shard.schema.simpleString()[7:-1]}, number:int, edges:array<int>, start:int"
     graph = with_shard.groupBy("shard").applyInPandas(lambda shard: _with_graph(shard, build_beam), schema)
     queries = rows.filter(is_query).select(F.col("vec_id").alias("query_id"), "vector").distinct()
     search: Callable = lambda shard, block: _search(shard, block, k, beam)
-    return nearest(search_shards(materialize(graph, "graph"), queries, shards, 8 * BATCH, search), k)
+    return nearest(search_shards(materialize(graph, "graph"), queries, max(1, shards), 8 * BATCH, search), k)

@@ -5,6 +5,7 @@ import zlib
 from datetime import datetime, timedelta
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from skillgrid.llm import graph_search, kdtree_search, mixing, url_lists, warc
@@ -12,10 +13,11 @@ from skillgrid.llm import graph_search, kdtree_search, mixing, url_lists, warc
 VECTORS = "vec_id long, embedding array<float>, score string"
 
 
-def vectors(spark, count=1200, width=12):
+def vectors(spark, count=1200, width=12, stretch=1):
     rng = np.random.default_rng(8)
     points = rng.normal(size=(count, width)).astype(np.float32)
     points[50:400] = points[7]  # one common vector
+    points[3] *= stretch
     rows = [(i, p.tolist(), "x") for i, p in enumerate(points)]
     odd = [(5000, None, None), (5020, [], None), (5040, [float("nan")] * width, None), (5060, [None] * width, None), (None, [1.0] * width, None)]
     return spark.createDataFrame([*rows, rows[20], *odd], VECTORS), points
@@ -49,8 +51,9 @@ def test_products_of_huge_components_stay_exact():
     assert kdtree_search.integer_products(big, np.array([2.0**15, 1.0])).tolist() == [2**55 + 3, 2**63 - 1]
 
 
-def test_graph_search_recall(spark):
-    table, points = vectors(spark)
+@pytest.mark.parametrize("stretch", [1, 1e6])  # with 1e6, one vector is far longer than all others
+def test_graph_search_recall(spark, stretch):
+    table, points = vectors(spark, stretch=stretch)
     got = by_query(graph_search.nearest_neighbours(table, F.col("vec_id") % 20 == 0, shard_rows=500).collect())
     wanted = brute_force(points.astype(float), 20, 20)
     assert got.keys() == wanted.keys() and all(len(found) == 20 for found in got.values())
