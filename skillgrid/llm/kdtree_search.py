@@ -18,10 +18,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skillgrid.llm.vectors import distinct_points, matrix, nearest, pair_up, search_shards, usable
+from skillgrid.llm.vectors import distinct_points, matrix, nearest, pair_up, search_home, search_shards, usable
 from skillgrid.session import materialize
 
 LEAF_ROWS = 256
+QUERY_ROWS = 4096
 EXACT = 2.0**53  # doubles hold all integers up to here
 LARGEST = 2**63 - 1
 FOUND = "query_id long, vec_id long, score long"
@@ -126,9 +127,9 @@ def top_products(embeddings: DataFrame, is_query: Column, k: int = 5, shard_rows
 
     # A query's first shard is the one that its own vector lies in.
     at_home = queries.select("*", home("vector").alias("shard"), F.lit(None).cast("long").alias("floor"))
-    found = materialize(dealt.groupBy("shard").cogroup(at_home.groupBy("shard")).applyInPandas(search, FOUND), "near-home")
+    found = materialize(search_home(dealt, at_home, QUERY_ROWS, search, FOUND), "near-home")
     if shards > 1:
         floors = nearest(found, k).filter(F.col("rank") == k).select("query_id", F.col("score").alias("floor"))
-        everywhere = search_shards(dealt, queries.join(floors, "query_id", "left"), shards, 4096, search, FOUND)
+        everywhere = search_shards(dealt, queries.join(floors, "query_id", "left"), shards, QUERY_ROWS, search, FOUND)
         found = found.unionByName(everywhere)
     return nearest(found, k)

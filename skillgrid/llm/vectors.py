@@ -58,6 +58,26 @@ def search_shards(
     return left.cogroup(right).applyInPandas(search, schema)
 
 
+def search_home(
+    points: DataFrame,
+    queries: DataFrame,
+    query_rows: int,
+    search: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame],
+    schema: str = FOUND,
+) -> DataFrame:
+    """Run ``search(shard's points, block's queries)`` for each query's own ``shard`` alone.
+
+    A shard with many queries, as when many rows share one vector, is searched
+    in blocks of about ``query_rows`` queries.
+    """
+    blocks = queries.groupBy("shard").agg(F.ceil(F.count("*") / query_rows).cast("int").alias("blocks"))
+    block = F.pmod(F.xxhash64("query_id"), F.col("blocks")).cast("int")
+    right = queries.join(F.broadcast(blocks), "shard").withColumn("block", block).drop("blocks")
+    each = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    left = points.join(F.broadcast(blocks), "shard").withColumn("block", each).drop("blocks")
+    return left.groupBy("shard", "block").cogroup(right.groupBy("shard", "block")).applyInPandas(search, schema)
+
+
 def matrix(vectors: pd.Series) -> np.ndarray:
     """Rows as doubles; shorter vectors are padded with zeros, which changes no inner product."""
     width = max(map(len, vectors), default=0)

@@ -46,6 +46,22 @@ def test_top_products_are_exact(spark):
     assert kdtree_search.top_products(table.limit(0), F.col("vec_id") % 50 == 0).count() == 0
 
 
+def test_queries_of_one_common_vector_are_searched_in_blocks(spark, monkeypatch):
+    table, points = vectors(spark)
+    sizes = spark.sparkContext.accumulator(0)
+    search = kdtree_search._search
+
+    def bounded(shard, queries, k):
+        sizes.add(len(queries) > 100)
+        return search(shard, queries, k)
+
+    monkeypatch.setattr(kdtree_search, "_search", bounded)
+    monkeypatch.setattr(kdtree_search, "QUERY_ROWS", 50, raising=False)
+    got = by_query(kdtree_search.top_products(table, F.col("vec_id") < 400, shard_rows=2000).collect())
+    wanted = brute_force(np.floor(256 * points.astype(float)).astype(np.int64), 1, 5)
+    assert got == {q: wanted[q] for q in range(400)} and sizes.value == 0
+
+
 def test_products_of_huge_components_stay_exact():
     big = np.array([[2.0**40, 3.0], [2.0**62, 1.0]])
     assert kdtree_search.integer_products(big, np.array([2.0**15, 1.0])).tolist() == [2**55 + 3, 2**63 - 1]
