@@ -11,7 +11,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skillgrid.llm import bpe, graph_search, kdtree_search, licences, mixing, quality, secret_tagger, simhash
+from skillgrid.llm import (
+    bpe,
+    collocations,
+    graph_search,
+    kdtree_search,
+    licences,
+    mixing,
+    quality,
+    quality_rules,
+    secret_tagger,
+    simhash,
+    source_divergence,
+)
 from skillgrid.sources.warehouse import read_table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -74,6 +86,22 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return quality.score_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
 
 
+def document_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of every document, and whether the quality rules keep it; languages have their own cutoffs."""
+    documents, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
+    return quality_rules.judge_documents(documents, labels, F.col("lang"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of two or three words that belong together most, for each language."""
+    return collocations.collocations(read_table(spark, folder, "documents"))
+
+
+def source_divergence_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ, and the terms that mark every source."""
+    return source_divergence.divergence_report(read_table(spark, folder, "documents"))
+
+
 def document_tokens(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
     """Token count and digests of every document; the tokenizer folder defaults to ``TOKENIZER_DIR``."""
     path = os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
