@@ -57,16 +57,23 @@ def leaf_budgets(
     """
     names = [f"level_{i}" for i in range(len(levels))]
     tree = leaves.select(*(F.col(c).alias(n) for c, n in zip(levels, names)), F.col("tokens").cast("double"))
-    budgets = None
-    for depth in range(1, len(levels) + 1):
-        here, parent = names[:depth], names[: depth - 1]
-        nodes = tree.groupBy(*here).agg((F.sum("tokens") * max_epochs).alias("capacity"))
+
+    def weighted(nodes: DataFrame, depth: int) -> DataFrame:
         given = weights[depth - 1].select(
             *(F.col(c).alias(f"named_{i}") for i, c in enumerate(levels[:depth])),
             F.greatest(F.coalesce("weight", F.lit(0)), F.lit(0)).cast("double").alias("given"),
         )
         same = [F.col(f"level_{i}").eqNullSafe(F.col(f"named_{i}")) for i in range(depth)]
-        nodes = nodes.join(given, same, "left").select(*here, "capacity", F.coalesce("given", F.lit(1.0)).alias("weight"))
+        return nodes.join(given, same, "left").select(*nodes.columns, F.coalesce("given", F.lit(1.0)).alias("weight"))
+
+    # What a node of weight 0 holds is no capacity of the nodes above it either.
+    for depth in range(1, len(levels) + 1):
+        usable = F.when(F.col("weight") > 0, F.col("tokens")).otherwise(0.0).alias("tokens")
+        tree = weighted(tree, depth).select(*names, usable)
+    budgets = None
+    for depth in range(1, len(levels) + 1):
+        here, parent = names[:depth], names[: depth - 1]
+        nodes = weighted(tree.groupBy(*here).agg((F.sum("tokens") * max_epochs).alias("capacity")), depth)
         if parent:
             above = budgets.select(*(F.col(c).alias(f"above_{c}") for c in parent), "budget")
             nodes = nodes.join(above, [F.col(c).eqNullSafe(F.col(f"above_{c}")) for c in parent])
@@ -137,6 +144,8 @@ def mix_documents(
 ) -> DataFrame:
     """``documents`` with ``copies``: how often the mixture holds each document, 0 for those left out.
 
+    A column of that name in ``documents`` is replaced.
+
     ``levels`` gives the tree's levels from the root down as expressions over
     the documents, ``tokens`` the length of one.  The budget is
     ``share_of_tokens`` of all tokens.  Every leaf's budget is met up to half
@@ -160,5 +169,5 @@ def mix_documents(
     same_leaf = [level.eqNullSafe(F.col(f"plan_{name}")) for name, level in keyed.items()]
     in_prefix = F.coalesce(order_key <= F.col("mix_plan.cutoff"), F.lit(False)).cast("int")
     return documents.join(plans, same_leaf, "left").select(
-        *(documents[c] for c in documents.columns), (F.col("mix_plan.epochs") + in_prefix).cast("int").alias("copies")
+        *(documents[c] for c in documents.columns if c != "copies"), (F.col("mix_plan.epochs") + in_prefix).cast("int").alias("copies")
     )

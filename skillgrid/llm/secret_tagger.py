@@ -6,7 +6,8 @@ the beginning of a secret, its inside, or outside, from the token's shape,
 its neighbours and the whole text's make-up.  It learns from what the
 patterns find in a sample of the corpus, and from random strings put behind
 words that announce credentials, so it also finds secrets that no pattern
-describes.
+describes.  As many invented links, times, file names, identifiers and versions
+teach it what looks like a code but is none.
 """
 
 from __future__ import annotations
@@ -34,9 +35,13 @@ KINDS = ("assign", "access", "hex", "tagged")
 
 TOKEN = re.compile(r"[\w+/~-]+(?:\.[\w+/~-]+)*(?:={1,2}(?!\w))?|[=:]")
 CUES = ("password", "passwd", "pwd", "secret", "token", "key", "api_key", "apikey", "auth", "bearer", "credential")
+PIECE = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|\d+|[^A-Za-z\d]+")
+VOWELS = frozenset("aeiouyAEIOUY")
 OUTSIDE, BEGIN, INSIDE = 0, 1, 2
 WINDOW = 11
 TOKENS_KEPT = 400_000
+# Enough sounds to build words of many languages from.
+SYLLABLES = tuple("an ber con de el fi ga har in jo ka lo man ne or pa qui re sta ter un vi wor xi yel zo ing ment ly tion news port user".split())
 SPANS = "array<struct<kind:string,start:int,end:int>>"
 MASK = "[secret]"
 
@@ -71,12 +76,18 @@ def _kind(token: str) -> tuple[str, ...]:
     )
     role = lower if lower in CUES else "number" if digits == len(token) else "word" if letters in ("", "A") else "mixed"
     size = _bucket(len(token), 3, 6, 9, 12, 16, 20, 28, 40, 64)
+    # Generated strings change between letters and digits often, and have few vowels.
+    pieces = _bucket(len(PIECE.findall(token)) / len(token), 0.2, 0.3, 0.4, 0.5)
+    vowels = _bucket(sum(c in VOWELS for c in token) / max(1, sum(map(str.isalpha, token))), 0.15, 0.25, 0.33)
+    marks = f"{token.count('.') > 0:d}{_bucket(token.count('/'), 1, 3)}{token.count('-') > 0:d}"
     classes = re.sub(r"(.)\1+", r"\1", re.sub(r"\w", "x", re.sub(r"\d", "9", token)).replace("x", "a"))
     return (
         role,
         f"size {size}",
         f"letters {letters} {size}",
         f"digits {_bucket(digits / len(token), 0.01, 0.2, 0.5, 1)} {_bucket(len(classes), 2, 4, 7, 11)}",
+        f"pieces {pieces} {vowels} {_bucket(len(token), 9, 16, 28)}",
+        f"marks {marks} {pieces}",
         f"distinct {_bucket(len({*token}) / min(len(token), 24), 0.3, 0.5, 0.7)} {size}",
     )
 
@@ -220,6 +231,48 @@ def _invented_secret(rng: np.random.Generator) -> str:
     return f"{start}_{body}" if rng.random() < 0.3 else body
 
 
+def _invented_code(rng: np.random.Generator) -> str:
+    """Something made of letters, digits and signs that is no secret."""
+
+    def pick(*options):
+        return options[rng.integers(len(options))]
+
+    def word() -> str:
+        return "".join(pick(*SYLLABLES) for _ in range(rng.integers(1, 4)))
+
+    def number(digits: int) -> str:
+        return str(rng.integers(10 ** (digits - 1), 10**digits))
+
+    def words(sign: str, most: int = 5) -> str:
+        return sign.join(word() for _ in range(rng.integers(2, most + 1)))
+
+    year, month, day = rng.integers(1970, 2040), rng.integers(1, 13), rng.integers(1, 29)
+    clock = ":".join(f"{rng.integers(60):02}" for _ in range(rng.integers(2, 4)))
+    kind = rng.integers(8)
+    if kind < 2:
+        host = pick(f"www.{word()}.com", f"{word()}.{pick('org', 'de', 'co.uk')}", f"{word()}:{number(4)}")
+        place = pick(f"{year}/{month:02}/{day:02}", number(5), words("/", 8), f"{word()}/v{number(1)}/{word()}/{number(4)}")
+        page = pick(word(), words("-"), f"{words('-')}-{number(5)}", f"{word()}.{pick('html', 'php', 'py')}")
+        query = pick("", "", f"?{word()}={number(3)}", f"?{word()}={word()}&{word()}={number(2)}", f"#{word()}", f"#L{number(3)}")
+        return f"{pick('https://', 'http://', '')}{host}/{place}/{page}{query}"
+    if kind == 2:
+        return f"{year}-{month:02}-{day:02}{pick('T', ' ')}{clock}{pick('', 'Z', '+02:00', '.' + number(3) + 'Z')}"
+    if kind == 3:
+        stem = pick(f"{pick('IMG', 'DSC', 'scan', word())}_{year}{month:02}{day:02}", words("_"), f"{words('-')}-{year}", f"{word()}{number(4)}")
+        return f"{stem}{pick('', '_final', '-v' + number(1), '(1)')}.{pick('jpg', 'jpeg', 'png', 'pdf', 'tar.gz', 'docx', 'csv')}"
+    if kind == 4:
+        parts = [word().capitalize() for _ in range(rng.integers(2, 7))]
+        parts.insert(int(rng.integers(len(parts))), pick("", "", "HTTP", "ID", "XML", "URL"))
+        name = "".join(parts)
+        return pick(name, name[0].lower() + name[1:]) + pick("", "", number(1), number(2))
+    if kind == 5:
+        return pick(words("_"), words("_").upper(), f"{words('.')}.{word().capitalize()}") + pick("", "_" + number(2), "_" + number(1))
+    if kind == 6:
+        version = ".".join(str(rng.integers(40)) for _ in range(rng.integers(2, 5)))
+        return f"{pick('', 'v', word() + '-', word() + '==')}{version}{pick('', '-beta.' + number(1), 'rc1', '-SNAPSHOT', '+build.' + number(3))}"
+    return pick(f"/{words('/')}/{words('-', 3)}", f"+{number(2)}-{number(3)}-{number(7)}", f"{pick('DE', 'EN', 'ISO', 'RFC')}-{number(4)}-{number(2)}", f"978-{number(1)}-{number(5)}-{number(3)}-{number(1)}")
+
+
 def _windows(texts: list[str], rng: np.random.Generator) -> tuple[list[list[tuple]], np.ndarray]:
     """Stretches of ``WINDOW`` tokens as features, and their tags."""
     features, tags = [], []
@@ -256,15 +309,19 @@ def _windows(texts: list[str], rng: np.random.Generator) -> tuple[list[list[tupl
             here = slice(first, first + WINDOW)
             if not doubtful[here].any():
                 add(tokens[here], marks[here].tolist(), make_up)
-        # The same text with an invented secret, most times announced by a word.
-        first = int(rng.integers(len(tokens) - WINDOW + 1))
-        if not marks[first : first + WINDOW].any():
-            cue = [CUES[rng.integers(len(CUES))], *["="] * int(rng.random() < 0.7)] if rng.random() < 0.7 else []
-            secret = TOKEN.findall(_invented_secret(rng))
-            at = int(rng.integers(1, WINDOW - len(cue) - len(secret)))
-            new = [*tokens[first : first + at], *cue, *secret]
+        # The same text with an invented secret, most times announced by a word, and with harmless codes.
+        for is_secret in (True, False, False, False):
+            first = int(rng.integers(len(tokens) - WINDOW + 1))
+            if marks[first : first + WINDOW].any():
+                continue
+            announced = rng.random() < (0.7 if is_secret else 0.1)
+            cue = [CUES[rng.integers(len(CUES))], *["="] * int(rng.random() < 0.7)] if announced else []
+            code = TOKEN.findall(_invented_secret(rng) if is_secret else _invented_code(rng))[: WINDOW - 4]
+            at = int(rng.integers(1, WINDOW - len(cue) - len(code)))
+            new = [*tokens[first : first + at], *cue, *code]
             marked = [OUTSIDE] * WINDOW
-            marked[len(new) - len(secret) : len(new)] = [BEGIN, *[INSIDE] * (len(secret) - 1)]
+            if is_secret:
+                marked[len(new) - len(code) : len(new)] = [BEGIN, *[INSIDE] * (len(code) - 1)]
             add([*new, *tokens[first + at : first + at + WINDOW - len(new)]], marked, make_up)
     return features, np.array(tags, int).reshape(-1, WINDOW)
 
@@ -308,11 +365,11 @@ def _fit(features: list[list[tuple]], tags: np.ndarray, rounds: int = 150, ridge
 
 
 def train(documents: DataFrame, texts: int = 800, characters_per_text: int = 8_000, seed: int = 7) -> SecretTagger:
-    """Learn from a bounded random sample of texts, cut to ``characters_per_text``.
+    """Learn from a bounded random sample: one stretch of ``characters_per_text`` from anywhere in each text.
 
     Without usable texts the tagger finds nothing and the patterns stand alone.
     """
-    sample = sample_texts(documents, texts, characters_per_text)
+    sample = sample_texts(documents, texts, characters_per_text, anywhere=True)
     features, tags = _windows(sample, np.random.default_rng(seed))
     return _fit(features, tags) if features else SecretTagger({}, ((0.0,) * 3,) * 3)
 

@@ -92,6 +92,14 @@ def test_shortages_go_to_siblings_first(spark):
     assert budgets(9000) == {"x": 20, "y": 2000, "z": 2000}
 
 
+def test_what_has_no_weight_is_no_capacity(spark):
+    leaves = spark.createDataFrame([("a", "x", 1000), ("a", "y", 10), ("b", "z", 1000)], "lang string, source string, tokens long")
+    languages = spark.createDataFrame([], "lang string, weight double")
+    sources = spark.createDataFrame([("a", "x", 0.0)], "lang string, source string, weight double")
+    budgets = mixing.leaf_budgets(leaves, ["lang", "source"], [languages, sources], 400, 2).collect()
+    assert {r["source"]: round(r["budget"], 6) for r in budgets} == {"x": 0, "y": 20, "z": 380}
+
+
 def test_copies_meet_the_budget(spark):
     rows = [(i, f"t{i}", "a" if i % 10 else "b", None, 10 + i % 7, "x") for i in range(4000)]
     documents = spark.createDataFrame([*rows, (None, None, None, None, None, None)], DOCUMENTS)
@@ -100,12 +108,12 @@ def test_copies_meet_the_budget(spark):
         spark.createDataFrame([("a", 1.0), ("b", 1.0), (None, 0.0)], "lang string, weight double"),
         spark.createDataFrame([], "lang string, source string, weight double"),
     ]
-    mixed = mixing.mix_documents(documents.drop("copies"), levels, weights, F.col("tokens"), 0.3, max_epochs=3)
+    mixed = mixing.mix_documents(documents, levels, weights, F.col("tokens"), 0.3, max_epochs=3)
     taken = {r["lang"]: r["taken"] for r in mixed.groupBy("lang").agg(F.sum(F.col("tokens") * F.col("copies")).alias("taken")).collect()}
     total = sum(r[4] for r in rows)
     assert abs(taken["a"] - 0.15 * total) <= 10 and abs(taken["b"] - 0.15 * total) <= 10
     assert mixed.count() == 4001
-    assert mixing.mix_documents(documents.drop("copies").limit(0), levels, weights, F.col("tokens")).count() == 0
+    assert mixing.mix_documents(documents.limit(0), levels, weights, F.col("tokens")).count() == 0
 
 
 def test_entries_count_only_while_listed(spark):

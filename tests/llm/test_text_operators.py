@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import string
 
 import numpy as np
 import pyarrow as pa
@@ -194,6 +195,40 @@ def test_tagger_finds_secrets_without_a_pattern(spark, prose, odd_documents):
     assert secret_tagger.scan_documents(odd_documents.limit(0)).count() == 0
 
 
+# Made up for the test, like the credentials below.
+HARMLESS = """https://www.example.com/news/2024/03/05/story-12345.html
+2024-03-05T12:30:45Z
+IMG_20240305_final-v2.jpeg
+getUserNameFromHTTPRequest2
+http://localhost:8080/api/v2/users/4711/orders?page=3&size=50
+spark-sql_2.13-4.1.2.jar
+AbstractSingletonProxyFactoryBean
+MAX_RETRY_COUNT_PER_NODE
+/usr/local/lib/python3.13/site-packages/pyspark
+Screenshot_2023-11-07_at_10.45.12.png
+v1.2.3-beta.4+build.567
++1-202-555-0143
+978-3-16-148410-0
+x86_64-unknown-linux-gnu
+report-2023-Q4-final_v3.docx""".splitlines()
+
+
+def test_tagger_tells_secrets_from_harmless_codes(spark, prose):
+    tagger = secret_tagger.train(spark.createDataFrame([(i, prose(300), "x", 1) for i in range(300)], SCHEMA))
+    rng = random.Random(3)
+
+    def tagged(code: str, cue: str) -> bool:
+        before = f"{prose(40)} {cue}"
+        spans = tagger.spans(f"{before}{code} {prose(40)}")
+        return any(secret_tagger.KINDS[k] == "tagged" and a < len(before) + len(code) and b > len(before) for a, k, b in spans)
+
+    false_alarms = [tagged(code, "") for code in HARMLESS for _ in range(20)]
+    assert sum(false_alarms) <= 0.01 * len(false_alarms)
+    letters = string.ascii_letters + string.digits
+    found = [tagged("".join(rng.choices(letters, k=rng.randint(20, 44))), cue) for cue in ("auth = ", "the key is ") for _ in range(200)]
+    assert sum(found) >= 0.9 * len(found)
+
+
 def test_best_tags_equal_a_search_over_all_sequences():
     from itertools import product
 
