@@ -30,11 +30,12 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of every near-duplicate group, and rows without an id.
 
-    Of several rows with that id, one stays.
+    Rows that share this id stay once for every different text.
     """
     groups = simhash.near_duplicate_groups(docs)
     first = groups.filter(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    kept = docs.join(first, "doc_id", "left_semi").withColumn("text_hash", F.xxhash64("text"))
+    kept = kept.dropDuplicates(["doc_id", "text_hash"])
     return kept.select(*docs.columns).unionByName(docs.filter(F.col("doc_id").isNull()))
 
 
