@@ -60,9 +60,11 @@ def listed_text(items: Column) -> Column:
     return F.lower(F.array_join(items, " "))
 
 
-def with_resolved(feed: DataFrame) -> DataFrame:
+def with_resolved(feed: DataFrame, only_objects: bool = True) -> DataFrame:
     """Parsed JSON-object records with resolved fields ``f`` and validation ``errors``."""
-    records = parse_records(feed).filter(F.col("is_object"))
+    records = parse_records(feed)
+    if only_objects:
+        records = records.filter("is_object")
     resolved = resolve_aliases(records)
     return resolved.withColumn("errors", required_errors(F.col("f")))
 
@@ -96,19 +98,24 @@ POSTING_COLUMNS = [
 ]
 
 
-def normalize_postings(feed: DataFrame, keep_invalid: bool = False) -> DataFrame:
+def normalize_postings(feed: DataFrame, keep_invalid: bool = False, known_description: str | None = None) -> DataFrame:
     """Nested normalised postings of the valid JSON-object records of a feed.
 
     Output: file_name, row_no, then the posting columns (source_name and
     collected_at come from the feed row, raw_payload is the payload text).
-    With ``keep_invalid`` the invalid records stay, flagged by ``errors``.
+    With ``keep_invalid`` all records stay, flagged by ``errors`` and
+    ``is_object``.  ``known_description`` names a feed column with a cleaned
+    description for payloads that hold none.
     """
-    resolved = with_resolved(feed)
+    resolved = with_resolved(feed, only_objects=not keep_invalid)
     if not keep_invalid:
         resolved = without_errors(resolved)
+    if known_description:
+        found = F.coalesce(F.col("f.c_description_text"), F.when(F.col("f.description_text").isNull(), F.col(known_description)))
+        resolved = resolved.withColumn("f", F.col("f").withField("c_description_text", found))
     with_items = resolved.withColumn("_items", skill_items(F.col("f")))
     cols = normalized_columns(F.col("f"), F.col("_items"))
-    extra = ["errors"] if keep_invalid else []
+    extra = ["errors", "is_object"] if keep_invalid else []
     return with_items.select(
         "file_name",
         "row_no",

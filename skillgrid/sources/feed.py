@@ -74,31 +74,61 @@ def is_json_object(text: Column) -> Column:
 
     Only an object followed by ``]`` needs the second way of parsing.
     """
-    whole = _stands_alone(text) & F.when(text.rlike(r"\}[ \t\n\r]*\]"), _is_key_value(text)).otherwise(F.lit(True))
+    return _is_object(text, _stands_alone(text))
+
+
+def _is_object(text: Column, alone: Column) -> Column:
+    whole = alone & F.when(text.rlike(r"\}[ \t\n\r]*\]"), _is_key_value(text)).otherwise(F.lit(True))
     return F.coalesce(text.rlike(r"^[ \t\n\r]*\{") & whole, F.lit(False))
 
 
 _STRING_OR_NUMBER = r'(?s)("[^"\\]*+(?:\\.[^"\\]*+)*+")|(-?\d[0-9.eE+\-]*+)'
 
 
+def _without_exponent(number: Column) -> Column:
+    """``1.5e3`` as ``1500.0``, exactly; exponents beyond 400 stay."""
+    whole, fraction = (F.regexp_extract(number, p, 1) for p in (r"^-?(\d+)", r"\.(\d+)"))
+    power = F.regexp_extract(number, r"[eE]\+?(-?\d+)$", 1).try_cast("int")
+    up, down = F.greatest(power, F.lit(0)), F.greatest(-power, F.lit(0))
+    left = F.lpad(whole, F.greatest(down + 1, F.length(whole)), "0")
+    right = F.rpad(fraction, F.greatest(up, F.length(fraction)), "0")
+    point = F.length(left) - down
+    integer = F.concat(F.substring(left, F.lit(1), point), F.substring(right, F.lit(1), up))
+    rest = F.concat(F.substring(left, point + 1, down), F.substring(right, up + 1, F.length(right)), F.lit("0"))
+    plain = F.concat(F.regexp_extract(number, "^-?", 0), F.regexp_replace(integer, r"^0+(?=\d)", ""), F.lit("."), rest)
+    return F.when(F.abs(power) <= 400, plain).otherwise(F.lower(number))
+
+
 def canonical_json(text: Column) -> Column:
-    """JSON text with sorted keys and no white space, in which every number keeps its digits.
+    """JSON text with sorted keys and no white space, in which equal numbers of one type read alike.
 
     Numbers pass the parser as marked strings, as it would round long ones
-    and turn ``1.0`` into ``1``.  Only zeros at the end of a fraction go.
+    and turn ``1.0`` into ``1``.  They keep their digits; only exponents and
+    zeros at the end of a fraction go.
     """
     marked = F.regexp_replace(text, _STRING_OR_NUMBER, "$1\x01$2\x01")
     marked = F.regexp_replace(F.replace(marked, F.lit("\x01\x01"), F.lit("")), "\x01([^\x01]+)\x01", r'"\\u0000$1"')
     sorted_text = F.to_json(F.try_parse_json(marked))
     plain = F.regexp_replace(sorted_text, r'"\\u0000(-?\d[0-9.eE+\-]*)"', "\x01$1\x01")
+    # Between two marks stands a number, so every second part is one.
+    parts = F.transform(F.split(plain, "\x01"), lambda p, i: F.when((i % 2 == 1) & p.rlike("[eE]"), _without_exponent(p)).otherwise(p))
+    plain = F.when(plain.rlike(r"\x01[-0-9.]+[eE]"), F.array_join(parts, "\x01")).otherwise(plain)
     plain = F.regexp_replace(plain, r"(\x01-?\d+\.\d+?)0+(?=[\x01eE])", "$1")
     return F.replace(plain, F.lit("\x01"), F.lit(""))
 
 
 def parse_records(feed: DataFrame, payload: str = "payload") -> DataFrame:
-    """Add ``record`` (VARIANT, null when unparsable) and ``is_object`` (a JSON object)."""
+    """Add ``is_object`` (the payload is one JSON object and nothing else) and ``record``, its VARIANT.
+
+    The payload is parsed once, as the only element of an array (see
+    :func:`is_json_object`).
+    """
     use_last_duplicate_key(feed.sparkSession)
-    return feed.withColumn("record", F.try_parse_json(F.col(payload))).withColumn("is_object", is_json_object(F.col(payload)))
+    text = F.col(payload)
+    listed = feed.withColumn("_listed", F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))))
+    first = listed.withColumn("record", F.try_variant_get("_listed", "$[0]", "variant"))
+    alone = F.col("record").isNotNull() & F.try_variant_get("_listed", "$[1]", "variant").isNull()
+    return first.withColumn("is_object", _is_object(text, alone)).drop("_listed")
 
 
 def objects(feed: DataFrame, payload: str = "payload") -> DataFrame:

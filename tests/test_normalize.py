@@ -5,6 +5,7 @@ from datetime import datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from skillgrid.operators import normalize as NZ
 from skillgrid.sources import feed as FD
@@ -224,6 +225,14 @@ def test_checksum_tells_numbers_apart(spark):
     assert sums[0] == sums[1] and len(set(sums)) == 8
 
 
+def test_checksum_and_export_bring_exponents_to_one_form(spark):
+    long = "12345678901234567890" * 3
+    numbers = ["1e2", "100.0", "1.00E+2", "-1.25e-3", "-0.00125", "0e5", "0.0", f"{long}", "1e999999999999"]
+    texts = [r[0] for r in make_feed(spark, [f'{{"a": {n}}}' for n in numbers]).select(FD.canonical_json(F.col("payload"))).collect()]
+    shown = ["100.0", "100.0", "100.0", "-0.00125", "-0.00125", "0.0", "0.0", long, "1e999999999999"]
+    assert texts == [f'{{"a":{n}}}' for n in shown]
+
+
 def test_text_behind_an_object_makes_a_payload_unreadable(spark):
     payloads = ['{"id": 1} xx', '{"id": 1}{"id": 2}', '{"id": 1},{"id": 2}', '{"id": 1}],[{"id": 2}', ' {"id": 1}\n']
     assert [r["row_no"] for r in FD.objects(make_feed(spark, payloads)).collect()] == [5]
