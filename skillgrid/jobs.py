@@ -16,13 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skillgrid.operators import audits as AU
+from skillgrid.operators import enforce
 from skillgrid.operators import merge as M
 from skillgrid.operators import normalize as NZ
 from skillgrid.plans import ingest as IN
 from skillgrid.plans import lifecycle as LC
 from skillgrid.plans import maintenance as MT
 from skillgrid.session import fresh_dir, materialize
-from skillgrid.plans import marts, reports, serving
+from skillgrid.plans import history, learning_path, marts, refresh, reparse, reports, serving
 from skillgrid.sources import feed as FD
 from skillgrid.sources import files as FS
 from skillgrid.sources.warehouse import Warehouse, read_table, write_snapshot
@@ -50,6 +51,14 @@ def junior_roles_overview(spark: SparkSession, folder: str) -> DataFrame:
     return marts.junior_roles_overview(_wh(spark, folder))
 
 
+def skill_premium_by_city(spark: SparkSession, folder: str) -> DataFrame:
+    return marts.skill_premium_by_city(_wh(spark, folder))
+
+
+def skill_learning_path(spark: SparkSession, folder: str) -> DataFrame:
+    return learning_path.skill_learning_path(_wh(spark, folder))
+
+
 def skill_salary_premium(spark: SparkSession, folder: str) -> DataFrame:
     return marts.skill_salary_premium(_wh(spark, folder))
 
@@ -344,10 +353,7 @@ def delete_cascade(spark: SparkSession, folder: str, role_ids: tuple = (), skill
 
 def ingest_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Dry run of the JSON load: parse, validate and count every file; nothing is written."""
-    checked = NZ.normalize_postings(_feed(spark, folder), keep_invalid=True).withColumn(
-        "violations", AU.posting_violations()
-    )
-    return IN.file_report(_feed(spark, folder), checked, dry_run=True).select(IN.REPORT_COLUMNS)
+    return IN.file_report(IN.checked_records(_feed(spark, folder)), dry_run=True).select(IN.REPORT_COLUMNS)
 
 
 def ingest_json_feed(spark: SparkSession, folder: str) -> DataFrame:
@@ -380,6 +386,39 @@ def stale_postings(spark: SparkSession, folder: str, cut_off: datetime = datetim
     return stale
 
 
+def posting_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each crawled posting with the time it was valid."""
+    return history.posting_history(NZ.normalize_postings(_feed(spark, folder)))
+
+
+def refresh_from_crawls(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the feed's good records, publish warehouse and marts together; return how skill demand changed."""
+    run = refresh.refresh_from_crawls(_wh(spark, folder), _feed(spark, folder), fresh_dir(spark, "refresh"), IN.run_timestamp())
+    return run.changes
+
+
+def reparse_stored_payloads(spark: SparkSession, folder: str) -> DataFrame:
+    """Derive stored postings anew from their payloads into a new snapshot; return them with what changed."""
+    result = reparse.reparse_stored_payloads(_wh(spark, folder), IN.run_timestamp())
+    write_snapshot(result.warehouse, fresh_dir(spark, "warehouse"))
+    return result.changes
+
+
+def enforce_warehouse_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the rows that obey the rules to a new snapshot and the others to a quarantine; count both.
+
+    Fails if the audits still find anything in the new snapshot.
+    """
+    result = enforce.enforce_rules(_wh(spark, folder))
+    for table, rows in result.removed.items():
+        materialize(rows, f"quarantine-{table}")
+    kept = Warehouse.read(spark, write_snapshot(result.warehouse, fresh_dir(spark, "warehouse")))
+    findings = [AU.audit_constraints(kept).filter("violations > 0"), AU.audit_unique_keys(kept), AU.audit_foreign_keys(kept)]
+    if not all(f.isEmpty() for f in findings):
+        raise RuntimeError("the kept rows still break warehouse rules")
+    return result.report
+
+
 # --- warehouse lifecycle -----------------------------------------------------------
 
 def bootstrap_warehouse(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,6 +16,8 @@ tiny and joined back by broadcast when adaptive execution sees their size.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -156,7 +158,7 @@ def approx_junior_salary_median(wh: Warehouse) -> DataFrame:
     return junior_roles_overview(wh, median=N.approx_median)
 
 
-def _salaries_by_skill(wh: Warehouse, cell: list[str], skill: list[str]) -> DataFrame:
+def _salaries_by_skill(wh: Warehouse, cell: list[str], skill: list[str], *extra: str, written: bool = True) -> DataFrame:
     """Per cell, skill and salary value: how many observations have the skill (n_with) and lack it (n_without).
 
     A cell's skills are those of its postings with a comparable salary.  Every
@@ -164,7 +166,7 @@ def _salaries_by_skill(wh: Warehouse, cell: list[str], skill: list[str]) -> Data
     cell.  These counts are small next to the facts and written once, so the
     facts are read once; what lacks a skill is the difference of two counts.
     """
-    postings = active_postings(wh).withColumnRenamed("id", "vacancy_id")
+    postings = active_postings(wh, *extra).withColumnRenamed("id", "vacancy_id")
     catalog = wh.skill_catalog.select(F.col("id").alias("skill_id"), F.struct(*skill).alias("skill"))
     skill_sets = (
         wh.vacancy_skills.select("vacancy_id", "skill_id")
@@ -181,7 +183,8 @@ def _salaries_by_skill(wh: Warehouse, cell: list[str], skill: list[str]) -> Data
         .groupBy(*cell, "skill", "salary_mid")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    counts = materialize(counts, "salary-counts")
+    if written:
+        counts = materialize(counts, "salary-counts")
     having = counts.filter(F.col("skill").isNotNull()).withColumnRenamed("n", "n_with")
     everyone = counts.filter(F.col("skill").isNull()).drop("skill").withColumnRenamed("n", "n_all")
     n_with = F.coalesce("n_with", F.lit(0))
@@ -203,10 +206,20 @@ def _premium_columns(with_med: Column, without_med: Column) -> list[Column]:
     ]
 
 
-def _premium_rows(stats: DataFrame) -> DataFrame:
+def _exact_stats() -> list[Column]:
+    """Observations and exact medians with and without a skill."""
+    return [
+        F.sum("n_with").alias("n_with"),
+        F.sum("n_without").alias("n_without"),
+        N.exact_median(F.col("salary_mid"), F.col("n_with")).alias("with_med"),
+        N.exact_median(F.col("salary_mid"), F.col("n_without")).alias("without_med"),
+    ]
+
+
+def _premium_rows(stats: DataFrame, cell: list = CELL) -> DataFrame:
     """The premium mart from counts and medians per cell and skill; rows with an empty side are dropped."""
     return stats.filter((F.col("n_with") > 0) & (F.col("n_without") > 0)).select(
-        *CELL,
+        *cell,
         *SKILL,
         F.col("n_with").cast("bigint").alias("vacancies_with_skill"),
         F.col("n_without").cast("bigint").alias("vacancies_without_skill"),
@@ -214,19 +227,16 @@ def _premium_rows(stats: DataFrame) -> DataFrame:
     )
 
 
-def skill_salary_premium(wh: Warehouse) -> DataFrame:
+def skill_salary_premium(wh: Warehouse, written: bool = True) -> DataFrame:
     """Median comparable salary with versus without each skill, within every cell.
 
+    Unless ``written`` is false, the counts below it are written at once, which
+    fixes the result; a view must not do so, as it has to follow its tables.
+
     Both medians are weighted percentiles over distinct salary values, so a
     hot cell costs memory in proportion to its distinct salaries, not its rows.
     """
-    stats = _salaries_by_skill(wh, CELL, SKILL).groupBy(*CELL, *SKILL).agg(
-        F.sum("n_with").alias("n_with"),
-        F.sum("n_without").alias("n_without"),
-        N.exact_median(F.col("salary_mid"), F.col("n_with")).alias("with_med"),
-        N.exact_median(F.col("salary_mid"), F.col("n_without")).alias("without_med"),
-    )
-    return _premium_rows(stats)
+    return _premium_rows(_salaries_by_skill(wh, CELL, SKILL, written=written).groupBy(*CELL, *SKILL).agg(*_exact_stats()))
 
 
 def approx_skill_salary_premium(wh: Warehouse) -> DataFrame:
@@ -274,6 +284,18 @@ def share_metric(wh: Warehouse) -> DataFrame:
     )
 
 
+def skill_premium_by_city(wh: Warehouse) -> DataFrame:
+    """Median comparable salary with versus without each skill, within every role and city.
+
+    Cities group exactly as stored; postings without one form their own cell.
+    """
+    keyed = wh.with_tables(vacancies=wh.vacancies.withColumn("city_key", F.coalesce(F.concat(F.lit("="), "city"), F.lit(""))))
+    cell = ["role_code", "city_key"]
+    stats = _salaries_by_skill(keyed, cell, SKILL, "city_key").groupBy(*cell, *SKILL).agg(*_exact_stats())
+    city = F.when(F.col("city_key") != "", F.substring("city_key", 2, 1 << 30)).alias("city")
+    return _premium_rows(stats, [F.col("role_code"), city])
+
+
 def premium_metric(wh: Warehouse) -> DataFrame:
     """Per role and skill, the relative premium of postings with the skill, all seniorities pooled."""
     key = ["role_code", "skill_slug"]
@@ -311,3 +333,6 @@ MARTS = {
     "junior_roles_overview": junior_roles_overview,
     "skill_salary_premium": skill_salary_premium,
 }
+
+# The same, defined without reading anything yet.
+MART_VIEWS = MARTS | {"skill_salary_premium": partial(skill_salary_premium, written=False)}
