@@ -36,7 +36,7 @@ KINDS = ("assign", "access", "hex", "tagged")
 TOKEN = re.compile(r"[\w+/~-]+(?:\.[\w+/~-]+)*(?:={1,2}(?!\w))?|[=:]")
 CUES = ("password", "passwd", "pwd", "secret", "token", "key", "api_key", "apikey", "auth", "bearer", "credential")
 PIECE = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|\d+|[^A-Za-z\d]+")
-VOWELS = frozenset("aeiouyAEIOUY")
+PIECES, VOWELS = (0.2, 0.3, 0.4, 0.5), (0.15, 0.25, 0.33)  # limits of their shares of a token
 OUTSIDE, BEGIN, INSIDE = 0, 1, 2
 WINDOW = 11
 TOKENS_KEPT = 400_000
@@ -58,12 +58,33 @@ def _bucket(value: float, *limits: float) -> int:
     return sum(value >= limit for limit in limits)
 
 
+@lru_cache
+def _shape(role: str, letters: str, digits: str, size: int, pieces: int, vowels: int, marks: str, distinct: int) -> tuple[str, ...]:
+    """A kind from its parts; few combinations occur, so equal kinds are built once."""
+    return (
+        role,
+        f"size {size}",
+        f"letters {letters} {size}",
+        f"digits {digits}",
+        f"pieces {pieces} {vowels} {_bucket(size, 3, 5, 7)}",
+        f"marks {marks} {pieces}",
+        f"distinct {distinct} {size}",
+    )
+
+
 @lru_cache(100_000)
 def _kind(token: str) -> tuple[str, ...]:
     """A token's role as a neighbour, then the features of its shape."""
     if token in "=:":
         return "=", "sign"
-    lower, digits = token.lower(), sum(map(str.isdigit, token))
+    lower = token.lower()
+    size = _bucket(len(token), 3, 6, 9, 12, 16, 20, 28, 40, 64)
+    distinct = _bucket(len({*token}) / min(len(token), 24), 0.3, 0.5, 0.7)
+    vowels = sum(map(lower.count, "aeiouy"))
+    if token.isalpha() and (token[1:].islower() or token.isupper()):  # a plain word, as most tokens are
+        role, letters = lower if lower in CUES else "word", "A" if token.isupper() else ""
+        return _shape(role, letters, "0 0", size, _bucket(1 / len(token), *PIECES), _bucket(vowels / len(token), *VOWELS), "000", distinct)
+    digits = sum(map(str.isdigit, token))
     letters = "".join(
         name
         for name, there in (
@@ -75,20 +96,17 @@ def _kind(token: str) -> tuple[str, ...]:
         if there
     )
     role = lower if lower in CUES else "number" if digits == len(token) else "word" if letters in ("", "A") else "mixed"
-    size = _bucket(len(token), 3, 6, 9, 12, 16, 20, 28, 40, 64)
-    # Generated strings change between letters and digits often, and have few vowels.
-    pieces = _bucket(len(PIECE.findall(token)) / len(token), 0.2, 0.3, 0.4, 0.5)
-    vowels = _bucket(sum(c in VOWELS for c in token) / max(1, sum(map(str.isalpha, token))), 0.15, 0.25, 0.33)
-    marks = f"{token.count('.') > 0:d}{_bucket(token.count('/'), 1, 3)}{token.count('-') > 0:d}"
     classes = re.sub(r"(.)\1+", r"\1", re.sub(r"\w", "x", re.sub(r"\d", "9", token)).replace("x", "a"))
-    return (
+    return _shape(
         role,
-        f"size {size}",
-        f"letters {letters} {size}",
-        f"digits {_bucket(digits / len(token), 0.01, 0.2, 0.5, 1)} {_bucket(len(classes), 2, 4, 7, 11)}",
-        f"pieces {pieces} {vowels} {_bucket(len(token), 9, 16, 28)}",
-        f"marks {marks} {pieces}",
-        f"distinct {_bucket(len({*token}) / min(len(token), 24), 0.3, 0.5, 0.7)} {size}",
+        letters,
+        f"{_bucket(digits / len(token), 0.01, 0.2, 0.5, 1)} {_bucket(len(classes), 2, 4, 7, 11)}",
+        size,
+        # Generated strings change between letters and digits often, and have few vowels.
+        _bucket(len(PIECE.findall(token)) / len(token), *PIECES),
+        _bucket(vowels / max(1, sum(map(str.isalpha, token))), *VOWELS),
+        f"{token.count('.') > 0:d}{_bucket(token.count('/'), 1, 3)}{token.count('-') > 0:d}",
+        distinct,
     )
 
 
