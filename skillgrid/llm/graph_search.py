@@ -111,14 +111,17 @@ def build_graph(points: np.ndarray, beam: int) -> tuple[np.ndarray, int]:
         sources, targets = sources[by_target], targets[by_target]
         changed, first, sizes = np.unique(targets, return_index=True, return_counts=True)
         place = np.arange(len(targets)) - np.repeat(first, sizes)
-        incoming = np.full((len(changed), min(sizes.max(), 2 * EDGES)), -1)
-        fits = place < incoming.shape[1]
-        incoming[np.repeat(np.arange(len(changed)), sizes)[fits], place[fits]] = sources[fits]
-        both = np.sort(np.hstack([edges[changed], incoming]), axis=1)[:, ::-1]
-        roomy = (both >= 0).sum(1) <= EDGES
-        edges[changed[roomy]] = both[roomy, :EDGES]
-        if not roomy.all():
-            edges[changed[~roomy]] = _prune(points, changed[~roomy], both[~roomy])
+        row = np.repeat(np.arange(len(changed)), sizes)
+        for begin in range(0, sizes.max(), 2 * EDGES):  # a point that many others chose weighs them in several turns
+            fits = (place >= begin) & (place < begin + 2 * EDGES)
+            incoming = np.full((len(changed), min(sizes.max() - begin, 2 * EDGES)), -1)
+            incoming[row[fits], place[fits] - begin] = sources[fits]
+            some = sizes > begin
+            own, both = changed[some], np.sort(np.hstack([edges[changed], incoming])[some], axis=1)[:, ::-1]
+            roomy = (both >= 0).sum(1) <= EDGES
+            edges[own[roomy]] = both[roomy, :EDGES]
+            if not roomy.all():
+                edges[own[~roomy]] = _prune(points, own[~roomy], both[~roomy])
     return edges, start
 
 

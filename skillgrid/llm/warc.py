@@ -23,9 +23,12 @@ READ = (
     "block_digest string, payload_digest string, text string"
 )
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript)\b.*?(?:</\1\s*>|\Z)|<(/?[a-z][a-z0-9]*)[^>]*(?:>|\Z)|<[!?][^>]*(?:>|\Z)",
+    r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript)\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*(?:>|\Z)"
+    # A tag ends at the first > outside its quoted values.
+    r"""|<(/?[a-z][a-z0-9]*)(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+(?:>|\Z)""",
     re.DOTALL | re.IGNORECASE,
 )
+HEAD_END = re.compile(rb"\r?\n\r?\n")
 INLINE = set("a abbr b bdi bdo cite code em font i kbd mark q s samp small span strong sub sup time u var wbr".split())
 CHUNK = re.compile(rb"(?:\r?\n)?([0-9a-f]{1,15})[ \t]*(?:;[^\n]*)?\r?\n", re.IGNORECASE)
 CUT_SHORT = re.compile(rb"\r?(?:\n[0-9a-f]*[ \t]*(?:;[^\n]*)?\r?)?\Z", re.IGNORECASE)
@@ -92,19 +95,24 @@ def _unpack(body: bytes, coding: str) -> bytes | None:
     return None
 
 
-def _payload(body: bytes, headers: dict[str, str]) -> bytes | None:
-    """The body without its transfer and content codings, the last applied undone first; null if one can't be."""
-    codings = ",".join(headers.get(name, "") for name in ("content-encoding", "transfer-encoding"))
+def _decoded(body: bytes | None, codings: str) -> bytes | None:
+    """The body without the listed codings, the last applied undone first; null if one can't be."""
     for coding in reversed(codings.lower().split(",")):
         body = None if body is None else _unpack(body, coding.strip())
     return body
 
 
 def read_response(block: bytes | None) -> tuple:
-    """Status, headers, charset, digests and text of an HTTP response; the text is null for other media and packed bodies that can't be unpacked."""
+    """Status, headers, charset, digests and text of an HTTP response.
+
+    The payload digest is that of the body as the server meant it, its chunks
+    joined.  The text is null for other media and for packed bodies that can't
+    be unpacked.
+    """
     block = bytes(block or b"")
-    head, gap, body = block.partition(b"\r\n\r\n")
-    first, *lines = head.decode("latin-1").split("\r\n")
+    end = HEAD_END.search(block)
+    head, body = (block[: end.start()], block[end.end() :]) if end else (block, b"")
+    first, *lines = re.split("\r?\n", head.decode("latin-1"))
     if not first.startswith("HTTP/"):
         return None, [], None, sha1_digest(block), sha1_digest(block), None
     headers = [tuple(part.strip() for part in line.partition(":")[::2]) for line in lines if ":" in line]
@@ -112,7 +120,8 @@ def read_response(block: bytes | None) -> tuple:
     status = re.match(r"HTTP/\S+ +(\d{3})\b", first)
     media = by_name.get("content-type", "text/html").lower()
     text = charset = None
-    payload = _payload(body, by_name) if re.match(r"text/|application/xhtml", media) else None
+    sent = _decoded(body, by_name.get("transfer-encoding", ""))
+    payload = _decoded(sent, by_name.get("content-encoding", "")) if re.match(r"text/|application/xhtml", media) else None
     if payload is not None:
         named = CHARSET.search(media.encode("latin-1")) or CHARSET.search(payload[:2048])
         charset = named[1].decode("latin-1").lower() if named else "utf-8"
@@ -126,7 +135,7 @@ def read_response(block: bytes | None) -> tuple:
         [{"name": name, "value": value} for name, value in headers],
         charset,
         sha1_digest(block),
-        sha1_digest(body),
+        sha1_digest(body if sent is None else sent),
         text,
     )
 
@@ -148,8 +157,15 @@ def _record_id(kind: Column, source: Column) -> Column:
     return F.concat(F.lit("<urn:uuid:"), F.regexp_replace(digest, "^(.{8})(.{4})(.{4})(.{4})", "$1-$2-$3-$4-"), F.lit(">"))
 
 
-def _header_field(header: Column) -> Column:
-    return F.concat(F.lit("http-header-"), F.lower(header["name"]), F.lit(": "), header["value"], F.lit("\r\n"))
+def _header_fields(headers: Column, prefix: str) -> Column:
+    """One line for each (name, value) that has both."""
+    line = lambda h: F.concat(F.lit(prefix), F.lower(h["name"]), F.lit(": "), h["value"], F.lit("\r\n"))
+    return F.array_join(F.transform(headers, line), "")
+
+
+def _named(headers: Column, name: str) -> Column:
+    """The first value of a header, whatever the case of its name; null if it has none."""
+    return F.get(F.filter(headers, lambda h: F.lower(h["name"]) == name), F.lit(0))["value"]
 
 
 def derive_records(responses: DataFrame) -> DataFrame:
@@ -157,23 +173,29 @@ def derive_records(responses: DataFrame) -> DataFrame:
 
     ``responses`` has (record_id, target_uri, warc_date, block): the record's
     id as written in its header, the URI, the date as text, and the bytes of
-    the HTTP response.  More columns are ignored.  A block that is no HTTP
-    response, or null, gives a metadata record with its digest alone; a text
-    that can't be unpacked gives no conversion record.
-    Repeated rows give repeated records.
+    the HTTP response.  A column ``warc_headers`` may hold the other headers of
+    the response's record, as an array of (name, value): the metadata record
+    repeats them, and the digests they state stand in place of computed ones.
+    More columns are ignored.  A block that is no HTTP response, or null, gives
+    a metadata record with its digests alone; a text that can't be unpacked
+    gives no conversion record.  Texts are converted whole, however long.
+    Repeated rows give repeated records, and no rows give none.
 
     Returns warc_type, record_id, refers_to, target_uri, warc_date,
     content_type, block_digest, source_digest (of the response's payload) and
     block, the record's text.
     """
-    read = responses.select("record_id", "target_uri", "warc_date", _read_responses(F.col("block")).alias("r"))
+    known = F.col("warc_headers") if "warc_headers" in responses.columns else F.array().cast("array<struct<name:string,value:string>>")
+    read = responses.select("record_id", "target_uri", "warc_date", known.alias("known"), _read_responses(F.col("block")).alias("r"))
+    digest = lambda part: F.coalesce(_named(F.col("known"), f"warc-{part}-digest"), F.col(f"r.{part}_digest"))
     field = lambda name, value: F.concat(F.lit(name), F.lit(": "), value.cast("string"), F.lit("\r\n"))
     about = F.concat(
         F.coalesce(field("http-status", F.col("r.status")), F.lit("")),
         F.coalesce(field("charset", F.col("r.charset")), F.lit("")),
-        field("source-block-digest", F.col("r.block_digest")),
-        field("source-payload-digest", F.col("r.payload_digest")),
-        F.array_join(F.transform("r.http_headers", _header_field), ""),
+        field("source-block-digest", digest("block")),
+        field("source-payload-digest", digest("payload")),
+        F.coalesce(_header_fields(F.col("known"), "source-"), F.lit("")),
+        _header_fields(F.col("r.http_headers"), "http-header-"),
     )
     kinds = F.array(
         F.struct(F.lit("metadata").alias("warc_type"), F.lit("application/warc-fields").alias("content_type"), about.alias("block")),
@@ -188,7 +210,7 @@ def derive_records(responses: DataFrame) -> DataFrame:
         "warc_date",
         "new.content_type",
         F.concat(F.lit("sha256:"), F.sha2(F.col("new.block").cast("binary"), 256)).alias("block_digest"),
-        F.col("r.payload_digest").alias("source_digest"),
+        digest("payload").alias("source_digest"),
         "new.block",
     )
 

@@ -174,6 +174,35 @@ def test_bodies_are_joined_and_unpacked():
     assert read(chunked(raw).replace(b"\r\n3C;", b"\r\n?;", 1), joined) is None
     assert read(gzip.compress(raw)[:10] + b"\xff" * 40, zipped) is None
     assert read(bytes(range(256)), b"Content-Encoding: br") is None
+    whole = warc.read_response(b"HTTP/1.1 200 OK\nTransfer-Encoding: chunked\n\n" + chunked(raw))  # bare line feeds
+    assert whole[1] == [{"name": "Transfer-Encoding", "value": "chunked"}]
+    assert whole[4:] == (warc.sha1_digest(raw), text)
+
+
+def test_tags_end_outside_their_quoted_values():
+    texts = {
+        '<a title="x>y">link</a> <b class=\'>\' id=a>bold</b>': "link bold",
+        "<p don't>it's</p><p x=\"open>more</p>": "it's\nmore",
+        '<img alt="a > b" src=x': "",
+        "1 < 2 and <i a==>3": "1 < 2 and 3",
+    }
+    assert {markup: warc.plain_text(markup) for markup in texts} == texts
+    assert warc.plain_text("<a b='" * 50_000) == ""
+
+
+def test_headers_and_digests_of_the_source_stay(spark):
+    headers = [("WARC-Payload-Digest", "sha1:STATED"), ("WARC-IP-Address", "192.0.2.1"), ("X", None)]
+    block = b"HTTP/1.1 200 OK\r\n\r\n<p>One"
+    responses = spark.createDataFrame(
+        [("<urn:0>", "http://a.example/", "2024", block, headers), ("<urn:1>", None, None, block, None), ("<urn:1>", None, None, block, None)],
+        "record_id string, target_uri string, warc_date string, block binary, warc_headers array<struct<name:string,value:string>>",
+    )
+    got = {(r["refers_to"], r["warc_type"]): r for r in warc.derive_records(responses).collect()}
+    stated, own = got["<urn:0>", "metadata"], got["<urn:1>", "metadata"]
+    assert stated["source_digest"] == "sha1:STATED" and own["source_digest"] == warc.sha1_digest(b"<p>One")
+    assert "source-payload-digest: sha1:STATED\r\n" in stated["block"] and "source-warc-ip-address: 192.0.2.1\r\n" in stated["block"]
+    assert f"source-block-digest: {warc.sha1_digest(block)}\r\n" in stated["block"]
+    assert warc.derive_records(responses).count() == 6 and warc.derive_records(responses.limit(0)).count() == 0
 
 
 def test_derived_records_refer_to_their_response(spark, tmp_path):
