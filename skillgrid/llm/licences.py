@@ -1,12 +1,14 @@
 """Licence notices in documents, found paragraph by paragraph.
 
 A logistic regression over single words and word pairs tells the licence
-families and ordinary text apart.  It learns from known notices, cut and set
-into ordinary text in many ways, and from paragraphs of the corpus.  Notices
-kept out of training then calibrate how likely a paragraph is to be one at
-all; below even odds it is unknown.  A prediction counts as confirmed if the
-paragraph shares enough word pairs with a notice of that family and has the
-words that set the family apart from licences with nearly the same notice.
+families, notices of other licences and ordinary text apart.  It learns from
+known notices, cut and set into ordinary text in many ways, from the same
+notices without the words that name their family, and from paragraphs of the
+corpus.  Examples kept out of training then calibrate how likely a paragraph
+is to be a notice, and how likely its family is a listed one; below even odds
+the family is unknown.  So it is where the words are missing that set the
+family apart from licences with nearly the same notice.  A prediction counts as
+confirmed if the paragraph shares enough word pairs with a notice of the family.
 """
 
 from __future__ import annotations
@@ -42,8 +44,25 @@ NOTICES = (
     ("cc-by-nc", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
     ("reserved", "All rights reserved."),
     ("reserved", "Copyright by the author. All rights reserved. No part may be reproduced without written permission."),
+    ("apache", "License: Apache 2.0"),
+    ("apache", "Licence: Apache 2.0"),
+    ("mit", "License: MIT"),
+    ("mit", "Licence: MIT"),
+    ("gpl", "License: GPLv3"),
+    ("gpl", "Licence: GPLv3"),
+    ("bsd", "License: BSD"),
+    ("bsd", "Licence: BSD"),
+    ("mpl", "License: MPL 2.0"),
+    ("mpl", "Licence: MPL 2.0"),
+)
+ORDINARY, UNKNOWN = "ordinary", "unknown"
+
+# A line break within a sentence: no sentence ends before it, and the next line, after a comment sign,
+# goes on in lower case, with a number, or after a word that wants another.
+WRAPPED = (
+    r"""\n(?<=[^.!?:\s][ \t\r]{0,3}\n)[ \t]*+(?:(?:[*#%]++|//++)[ \t]*+)?(?:(?=[\p{Ll}\p{N}("'])"""
+    r"""|(?<=(?:,| the| an?| of| under| and| or| by| to)[ \t\r]{0,3}\n[ \t*#%/]{0,9})(?=\p{Lu}))"""
 )
-UNKNOWN = "unknown"
 
 # What sets a family apart, in words joined by spaces: CC BY from CC BY-ND, the GPL from the LGPL.
 # Families that are not listed have no siblings with like notices.
@@ -71,8 +90,12 @@ def word_pairs(of: Column) -> Column:
 
 
 def paragraphs(documents: DataFrame) -> DataFrame:
-    """(doc_id, paragraph_no, paragraph) of every line that is not blank, counted from 1."""
-    lines = documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "paragraph"))
+    """(doc_id, paragraph_no, paragraph) of every paragraph that is not blank; blank ones count too, from 1.
+
+    A paragraph is a line, or several if its sentences are wrapped.
+    """
+    joined = F.regexp_replace("text", WRAPPED, " ")
+    lines = documents.select("doc_id", F.posexplode(F.split(joined, "\n")).alias("line_no", "paragraph"))
     return lines.filter(F.trim("paragraph") != "").select("doc_id", (F.col("line_no") + 1).alias("paragraph_no"), "paragraph")
 
 
@@ -80,12 +103,30 @@ def paragraphs(documents: DataFrame) -> DataFrame:
 class LicenceModel:
     grams: CountVectorizerModel
     families: LogisticRegressionModel
-    known: LogisticRegressionModel
+    notice: LogisticRegressionModel
+    listed: LogisticRegressionModel
     names: tuple[str, ...]
 
 
+def _is_apart(family: Column, said: Column) -> Column:
+    """Whether words joined by spaces hold what sets the family apart."""
+    apart = F.lit(True)
+    for name, mark in SET_APART.items():
+        apart = apart & ((family != name) | said.rlike(mark))
+    return apart
+
+
+def _without_names(family: Column, said: Column) -> Column:
+    for name, mark in SET_APART.items():
+        said = F.when(family == name, F.regexp_replace(said, mark, " ")).otherwise(said)
+    return said
+
+
 def _examples(spark: SparkSession, ordinary: DataFrame, variants: int) -> DataFrame:
-    """Training paragraphs (family, tokens, held): notices with words missing and ordinary text around, and ordinary text."""
+    """Training paragraphs (family, tokens, held): notices with words missing and ordinary text around, and ordinary text.
+
+    Every notice also comes without what names its family, as one of an unknown licence.
+    """
     notices = spark.createDataFrame([(*n, i) for i, n in enumerate(NOTICES)], "family string, notice string, number int")
     texts = ordinary.select(words(F.col("paragraph")).alias("prose"), F.pmod(F.xxhash64("paragraph"), F.lit(variants)).alias("variant"))
     around = texts.groupBy("variant").agg(F.min_by("prose", F.size("prose")).alias("prose"))
@@ -95,8 +136,13 @@ def _examples(spark: SparkSession, ordinary: DataFrame, variants: int) -> DataFr
     # Variant 0 is the notice itself; others lose a word in twelve, and every third stands in prose.
     kept = F.filter(words(F.col("notice")), lambda w: (F.col("variant") == 0) | (draw("variant", "number", w) >= 8))
     prose = F.when(F.col("variant") % 3 == 1, F.slice(F.coalesce("prose", F.array().cast("array<string>")), 1, 12)).otherwise(F.array().cast("array<string>"))
-    positive = made.select("family", F.concat(prose, kept).alias("tokens"), "variant")
-    negative = texts.select(F.lit(UNKNOWN).alias("family"), F.slice("prose", 1, 400).alias("tokens"), "variant")
+    said = F.array_join(kept, " ")
+    both = F.explode(F.array(said, _without_names(F.col("family"), said))).alias("said")
+    made = made.select("family", "variant", prose.alias("before"), both)
+    family = F.when(_is_apart(F.col("family"), F.col("said")), F.col("family")).otherwise(UNKNOWN)
+    notice = words(F.col("said"))
+    positive = made.select(family.alias("family"), F.concat("before", notice).alias("tokens"), "variant").filter((F.col("family") != UNKNOWN) | (F.size(notice) > 2))
+    negative = texts.select(F.lit(ORDINARY).alias("family"), F.col("prose").alias("tokens"), "variant")
     return positive.unionByName(negative).select("family", "tokens", (F.col("variant") % 4 == 3).alias("held"))
 
 
@@ -104,39 +150,49 @@ def _with_grams(rows: DataFrame) -> DataFrame:
     return rows.withColumn("grams", F.concat("tokens", word_pairs(F.col("tokens"))))
 
 
-def _margin(raw: Column, unknown: int) -> Column:
-    """How far the best family's score is above that of ordinary text."""
-    scores = vector_to_array(raw)
-    best = F.array_max(F.transform(scores, lambda s, i: F.when(i == unknown, F.lit(float("-inf"))).otherwise(s)))
-    return array_to_vector(F.array(best - scores[unknown]))
+def _with_margins(scored: DataFrame) -> DataFrame:
+    """How far the best notice's score is above that of ordinary text, and the best listed family's above that of unknown ones."""
+    scores = vector_to_array("rawPrediction")
+    above = lambda place: array_to_vector(F.array(F.array_max(F.slice(scores, place + 2, 1000)) - scores[place]))
+    return scored.withColumn("above_ordinary", above(0)).withColumn("above_unknown", above(1))
+
+
+def _calibrate(held: DataFrame, margin: str, is_so: Column, named: str) -> LogisticRegressionModel:
+    fit = LogisticRegression(
+        featuresCol=margin, labelCol=named, probabilityCol=f"{named}_odds", rawPredictionCol=f"{named}_raw", predictionCol=f"is_{named}", regParam=0.01
+    )
+    return fit.fit(held.select(margin, is_so.cast("double").alias(named)))
 
 
-def train(documents: DataFrame, ordinary_paragraphs: int = 2000, variants: int = 40) -> LicenceModel:
-    """Fit on the known notices and a bounded sample of corpus paragraphs.
+def train(documents: DataFrame, ordinary_paragraphs: int = 2000, variants: int = 40, longest: int = 400) -> LicenceModel:
+    """Fit on the known notices and at most ``ordinary_paragraphs`` of the corpus.
 
-    Sampled paragraphs that share two word pairs with a notice may be notices
-    themselves and are left out.
+    A hash chooses the paragraphs from whole texts, and the stretch of
+    ``longest`` words that is taken of longer ones.  Those that share two word
+    pairs with a notice may be notices themselves and are left out.
     """
     spark = documents.sparkSession
     known_pairs = F.array(*(F.lit(p) for p in sorted({" ".join(p) for _, n in NOTICES for p in _pairs(n)})))
     sampled_ids = documents.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(ordinary_paragraphs // 4)
-    sample = paragraphs(documents.select("doc_id", F.substring("text", 1, 20_000).alias("text")).join(F.broadcast(sampled_ids), "doc_id"))
-    ordinary = sample.filter(F.size(F.array_intersect(word_pairs(words(F.col("paragraph"))), known_pairs)) < 2).limit(ordinary_paragraphs)
+    sample = paragraphs(documents.join(F.broadcast(sampled_ids), "doc_id")).withColumn("all", words(F.col("paragraph")))
+    begin = F.pmod(F.xxhash64("paragraph"), F.greatest(F.size("all") - longest, F.lit(0)) + 1).cast("int") + 1
+    sample = sample.select(F.array_join(F.slice("all", begin, longest), " ").alias("paragraph"))
+    ordinary = sample.filter(F.size(F.array_intersect(word_pairs(words(F.col("paragraph"))), known_pairs)) < 2)
+    ordinary = ordinary.orderBy(F.xxhash64("paragraph"), "paragraph").limit(ordinary_paragraphs)
     examples = _with_grams(_examples(spark, ordinary, variants)).cache()
     learned = examples.filter("not held")
     grams = CountVectorizer(inputCol="grams", outputCol="features", binary=True, minDF=3, vocabSize=4000).fit(
-        learned.filter(F.col("family") != UNKNOWN)
+        learned.filter(F.col("family") != ORDINARY)
     )
-    names = (UNKNOWN, *sorted({family for family, _ in NOTICES}))
+    names = (ORDINARY, UNKNOWN, *sorted({family for family, _ in NOTICES}))
     number = F.array_position(F.array(*map(F.lit, names)), F.col("family")).cast("double") - 1
     rows = grams.transform(examples.withColumn("label", number))
     families = LogisticRegression(family="multinomial", regParam=0.002, elasticNetParam=0.5, maxIter=60).fit(rows.filter("not held"))
-    held = families.transform(rows.filter("held")).select(
-        _margin(F.col("rawPrediction"), 0).alias("margin"), (F.col("family") != UNKNOWN).cast("double").alias("is_notice")
-    )
-    known = LogisticRegression(featuresCol="margin", labelCol="is_notice", probabilityCol="known", rawPredictionCol="known_raw", predictionCol="is_known", regParam=0.01).fit(held)
+    held = _with_margins(families.transform(rows.filter("held")))
+    notice = _calibrate(held, "above_ordinary", F.col("family") != ORDINARY, "notice")
+    listed = _calibrate(held.filter(F.col("family") != ORDINARY), "above_unknown", F.col("family") != UNKNOWN, "listed")
     examples.unpersist()
-    return LicenceModel(grams, families, known, names)
+    return LicenceModel(grams, families, notice, listed, names)
 
 
 def _pairs(notice: str) -> list[tuple[str, str]]:
@@ -147,32 +203,37 @@ def _pairs(notice: str) -> list[tuple[str, str]]:
 def find_licences(documents: DataFrame, model: LicenceModel, least_shared: float = 0.6) -> DataFrame:
     """Every paragraph that is a licence notice: doc_id, paragraph_no, family, probability, shared, confirmed.
 
-    ``shared`` is the largest share of word pairs in common with a notice of
-    the family, relative to the shorter of the two; ``confirmed`` tells
-    whether it reaches ``least_shared`` and the paragraph has what sets the
-    family apart (``SET_APART``).  Null and empty texts have no paragraphs;
-    repeated rows are scanned each.
+    ``family`` is ``UNKNOWN`` for notices of licences that aren't listed;
+    ``probability`` is that of being a notice at all.  ``shared`` is the largest
+    share of word pairs in common with a notice of the family, relative to the
+    shorter of the two; ``confirmed`` tells whether it reaches ``least_shared``.
+    Null and empty texts have no paragraphs, and no documents give no rows;
+    texts are read whole, however long; repeated rows are scanned each.
     """
     rows = paragraphs(documents).withColumn("tokens", words(F.col("paragraph"))).drop("paragraph")
-    # Without any word pair of the vocabulary a paragraph scores like ordinary text, whatever its words.
-    pairs = F.array(*(F.lit(g) for g in model.grams.vocabulary if " " in g))
-    rows = _with_grams(rows).filter(F.arrays_overlap("grams", pairs))
-    scored = model.families.transform(model.grams.transform(rows))
-    scored = model.known.transform(scored.withColumn("margin", _margin(F.col("rawPrediction"), 0)))
+    # Without any word or pair that speaks for a notice, a paragraph can only score like ordinary text.
+    weights = model.families.coefficientMatrix.toArray()
+    speaks = (weights[1:] > weights[0]).any(axis=0)
+    rows = _with_grams(rows).filter(F.arrays_overlap("grams", F.array(*(F.lit(g) for g, s in zip(model.grams.vocabulary, speaks) if s))))
+    scored = _with_margins(model.families.transform(model.grams.transform(rows)))
+    scored = model.listed.transform(model.notice.transform(scored).filter("is_notice = 1"))
     by_score = F.transform(vector_to_array("rawPrediction"), lambda s, i: F.struct(s.alias("score"), i.alias("number")))
-    best = F.array_max(F.filter(by_score, lambda x: x.number > 0)).number
-    found = scored.filter("is_known = 1").select(
+    best = F.array_max(F.filter(by_score, lambda x: x.number > 1)).number
+    found = scored.select(
         "doc_id",
         "paragraph_no",
-        F.array(*map(F.lit, model.names))[best].alias("family"),
-        vector_to_array("known")[1].alias("probability"),
+        F.array(*map(F.lit, model.names))[best].alias("likeliest"),
+        "is_listed",
+        vector_to_array("notice_odds")[1].alias("probability"),
         word_pairs(F.col("tokens")).alias("pairs"),
         F.array_join("tokens", " ").alias("said"),
     )
+    listed = (F.col("is_listed") == 1) & _is_apart(F.col("likeliest"), F.col("said"))
+    found = found.withColumn("family", F.when(listed, F.col("likeliest")).otherwise(UNKNOWN))
     templates = F.create_map(
         *(
             part
-            for name in model.names[1:]
+            for name in model.names[2:]
             for part in (
                 F.lit(name),
                 F.array(*(F.array(*(F.lit(" ".join(p)) for p in _pairs(n))) for family, n in NOTICES if family == name)),
@@ -185,8 +246,5 @@ def find_licences(documents: DataFrame, model: LicenceModel, least_shared: float
             lambda t: F.size(F.array_intersect("pairs", t)) / F.greatest(F.least(F.size(F.array_distinct("pairs")), F.size(F.array_distinct(t))), F.lit(1)),
         )
     )
-    apart = F.lit(True)
-    for family, mark in SET_APART.items():
-        apart = apart & ((F.col("family") != family) | F.col("said").rlike(mark))
-    confirmed = (shared >= least_shared) & apart
-    return found.select("doc_id", "paragraph_no", "family", "probability", shared.alias("shared"), confirmed.alias("confirmed"))
+    found = found.withColumn("shared", F.coalesce(shared, F.lit(0.0)))
+    return found.select("doc_id", "paragraph_no", "family", "probability", "shared", (F.col("shared") >= least_shared).alias("confirmed"))

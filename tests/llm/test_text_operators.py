@@ -269,3 +269,21 @@ def test_licence_families(spark, prose):
     got = licences.find_licences(spark.createDataFrame([(i, t, "x", 1) for i, t in enumerate(lines)], SCHEMA), model).collect()
     assert len(got) == len(lines)
     assert {r["doc_id"]: r["family"] for r in got if r["confirmed"]} == {i + len(siblings): f for i, (f, _) in enumerate(licences.NOTICES)}
+    assert {r["family"] for r in got if not r["confirmed"]} == {licences.UNKNOWN}
+    # Licences that no notice of the training names.
+    others = [
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0.",
+        "SPDX-License-Identifier: ISC",
+        "Distributed under the Boost Software License, Version 1.0.",
+        "Licensed under the Zlib License.",
+    ]
+    wrapped = [
+        "# Permission is hereby granted, free of charge, to any person obtaining a copy\n# of this software and associated documentation files.",
+        "This file is licensed under the\r\nApache License, Version 2.0.",
+        "Released under the MIT License.\n" + prose(50_000),
+    ]
+    rows = [(i, t, "x", 1) for i, t in enumerate([*others, *wrapped, wrapped[1]])]
+    got = licences.find_licences(spark.createDataFrame(rows, SCHEMA), model).collect()
+    assert {r["family"] for r in got if r["doc_id"] < len(others)} == {licences.UNKNOWN}
+    found = {r["doc_id"] - len(others): (r["paragraph_no"], r["family"], r["confirmed"]) for r in got if r["doc_id"] >= len(others)}
+    assert found == {0: (1, "mit", True), 1: (1, "apache", True), 2: (1, "mit", True), 3: (1, "apache", True)}
