@@ -76,6 +76,14 @@ class MergeResult:
     raw: DataFrame
 
 
+@dataclass(frozen=True)
+class LargestIds:
+    """The largest ids in use, for merges into a part of a warehouse."""
+
+    posting: int
+    payload: int
+
+
 def _numbered_after_max(merged: DataFrame, order: str) -> Column:
     """Ids for rows without one: the largest existing id plus their rank by ``order``.
 
@@ -248,14 +256,17 @@ def replace_skill_links(
 
 
 def upsert_raw_payloads(
-    raw: DataFrame, vacancies_after: DataFrame, batch: DataFrame, run_ts: datetime
+    raw: DataFrame, vacancies_after: DataFrame, batch: DataFrame, run_ts: datetime, largest_used: int | None = None
 ) -> DataFrame:
     """Keep the latest raw payload and its provenance for each batch posting.
 
-    A posting gets at most one new row, so its id above the largest one in use is free.
+    A posting gets at most one new row, so its id above the largest one in use
+    (by default, that of ``raw``) is free.
     """
+    if largest_used is None:
+        largest_used = raw.agg(F.max("id")).first()[0] or 0
     ts = F.lit(run_ts).cast("timestamp")
-    new_id = F.col("vacancy_id") + F.lit(raw.agg(F.max("id")).first()[0] or 0)
+    new_id = F.col("vacancy_id") + F.lit(largest_used)
     targets = batch_posting_ids(vacancies_after, batch).join(
         batch.select(
             *NATURAL_KEY,
@@ -282,21 +293,25 @@ def upsert_raw_payloads(
     return _with_natural_key(out, vacancies_after)
 
 
-def merge_batch(wh: Warehouse, batch: DataFrame, run_ts: datetime, deduped: bool = False) -> MergeResult:
+def merge_batch(
+    wh: Warehouse, batch: DataFrame, run_ts: datetime, deduped: bool = False, largest: LargestIds | None = None
+) -> MergeResult:
     """Merge a batch of normalised postings into the warehouse (all six tables).
 
     A ``deduped`` batch holds one record per posting and counts as one file.
+    If ``wh`` is a part of a warehouse, ``largest`` gives the ids in use in all of it.
     """
     # The batch feeds six merges, so what they need of it is written first.
     last = materialize(batch if deduped else dedupe_last_wins(batch), "batch")
     per_file = last if deduped else materialize(last_of_each_file(batch), "batch-by-file")
     roles = upsert_roles(wh.job_roles, per_file, run_ts)
     skills = upsert_skills(wh.skill_catalog, per_file, run_ts)
-    vacancies = number_new_postings(upsert_vacancies(wh.vacancies, last, roles, run_ts), largest_posting_id(wh))
+    largest_posting = largest_posting_id(wh) if largest is None else largest.posting
+    vacancies = number_new_postings(upsert_vacancies(wh.vacancies, last, roles, run_ts), largest_posting)
     removed = per_file.filter(F.col("salary").isNull()).select(*NATURAL_KEY)
     salaries = sync_salaries(wh.salary_info, vacancies, last, removed, run_ts)
     links = replace_skill_links(wh.vacancy_skills, vacancies, skills, last, run_ts)
-    raw = upsert_raw_payloads(wh.raw_source_metadata, vacancies, last, run_ts)
+    raw = upsert_raw_payloads(wh.raw_source_metadata, vacancies, last, run_ts, largest and largest.payload)
     new_wh = Warehouse(
         vacancies=vacancies,
         salary_info=salaries.select(wh.salary_info.columns),
