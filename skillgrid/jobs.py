@@ -23,7 +23,9 @@ from skillgrid.plans import ingest as IN
 from skillgrid.plans import lifecycle as LC
 from skillgrid.plans import maintenance as MT
 from skillgrid.session import fresh_dir, materialize
-from skillgrid.plans import history, learning_path, marts, refresh, reparse, reports, serving
+from skillgrid.plans import (
+    bundles, crawls, history, learning_path, marts, openings, refresh, reparse, reports, salary_effects, serving,
+)
 from skillgrid.sources import feed as FD
 from skillgrid.sources import files as FS
 from skillgrid.sources.warehouse import Warehouse, read_table, write_snapshot
@@ -391,6 +393,40 @@ def posting_history(spark: SparkSession, folder: str) -> DataFrame:
     return history.posting_history(NZ.normalize_postings(_feed(spark, folder)))
 
 
+def crawl_health(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each source's daily crawl fills every field, with alerts where that fell."""
+    return crawls.crawl_health(_feed(spark, folder))
+
+
+def posting_lifetimes(spark: SparkSession, folder: str) -> DataFrame:
+    """How long the postings of each role stay up, those still open counted fairly."""
+    return crawls.posting_lifetimes(_feed(spark, folder))
+
+
+def distinct_openings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every opening once, however often it was advertised.
+
+    Also writes which opening each posting belongs to, and the top skills
+    counted over openings.
+    """
+    wh = _wh(spark, folder)
+    found, members = openings.openings_by_posting(wh.vacancies)
+    found = materialize(found, "openings")
+    materialize(members, "opening-postings")
+    materialize(marts.top_skills_by_role(openings.count_openings_once(wh, found)), "top-skills-by-opening")
+    return found
+
+
+def skill_bundles(spark: SparkSession, folder: str) -> DataFrame:
+    """Skills that each role's postings ask for together, and how much more often than by chance."""
+    return bundles.skill_bundles(_wh(spark, folder))
+
+
+def adjusted_skill_premium(spark: SparkSession, folder: str) -> DataFrame:
+    """What each skill adds to the salary with role, seniority, city and other skills held equal."""
+    return salary_effects.adjusted_skill_premium(_wh(spark, folder))
+
+
 def refresh_from_crawls(spark: SparkSession, folder: str) -> DataFrame:
     """Load the feed's good records, publish warehouse and marts together; return how skill demand changed."""
     run = refresh.refresh_from_crawls(_wh(spark, folder), _feed(spark, folder), fresh_dir(spark, "refresh"), IN.run_timestamp())

@@ -57,6 +57,13 @@ def posting_skills(wh: Warehouse, active: DataFrame) -> DataFrame:
     )
 
 
+def skill_sets(wh: Warehouse) -> DataFrame:
+    """vacancy_id and the sorted distinct skill slugs of every posting with a skill."""
+    catalog = wh.skill_catalog.select(F.col("id").alias("skill_id"), "skill_slug")
+    links = wh.vacancy_skills.select("vacancy_id", "skill_id").join(catalog, "skill_id")
+    return links.groupBy("vacancy_id").agg(F.array_sort(F.collect_set("skill_slug")).alias("skills"))
+
+
 def comparable_salaries(wh: Warehouse) -> DataFrame:
     """vacancy_id and salary_mid of every comparable salary observation."""
     return (
