@@ -1,31 +1,38 @@
 """Estimate the monthly RUB salary midpoint of postings that publish none.
 
 Training rows are active postings with comparable salaries (one row per
-observation, RUB per month); features are role, seniority, city, work format
-(one-hot, plus the role x seniority cell) and the posting's skills
-(multi-hot).  A ridge-regularised linear regression from Spark ML learns the
-midpoint as a cell level plus additive skill, city and format effects.
-Every stage of the pipeline is distributed, so training and scoring scale
-with the warehouse.  ``train`` reports the hold-out RMSE next to a per-cell
-mean baseline, so a model that does not beat the baseline is visible.
+observation, RUB per month).  A linear regression from Spark ML learns the
+logarithm of the midpoint, since roles and levels differ by factors and a few
+extreme salaries should not rule the fit.  Role and seniority carry most of it.
+What sets one role and level apart beyond that, and even more so skills, city
+and work format, must show in many postings before it counts.  Every stage is
+distributed, so training and scoring scale with the warehouse.  ``train``
+reports the hold-out error next to that of a per-cell mean.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.evaluation import RegressionEvaluator
-from pyspark.ml.feature import CountVectorizer, OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import (
+    CountVectorizer, Interaction, OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler,
+)
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skillgrid.plans import marts
+from skillgrid.session import materialize
 from skillgrid.sources.warehouse import Warehouse
 
 CATEGORICAL = ["role_code", "seniority_level", "cell", "city", "work_format"]
 
+# How many postings it takes for half of a deviation to count.
+CELL_POSTINGS = 30
+DETAIL_POSTINGS = 300
+
 
 def posting_features(wh: Warehouse) -> DataFrame:
     """Active postings with their categorical fields and skill slugs (empty list when none)."""
@@ -50,13 +57,34 @@ def training_rows(wh: Warehouse) -> DataFrame:
     return posting_features(wh).join(observations, "id").withColumn("label", F.col("salary_mid").cast("double"))
 
 
-def salary_pipeline(seed: int = 42) -> Pipeline:
+def fit_salaries(rows: DataFrame) -> PipelineModel:
+    """A model that adds the estimated midpoint as ``prediction``."""
+    rows = rows.withColumn("log_label", F.log("label"))
+    size, spread = rows.agg(F.count("label"), F.stddev("log_label")).first()
+    if not size:
+        raise ValueError("no posting with a comparable salary to learn from")
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORICAL]
     encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in CATEGORICAL], outputCols=[f"{c}_oh" for c in CATEGORICAL])
     skills = CountVectorizer(inputCol="skills", outputCol="skills_v", binary=True, minDF=1.0)
-    assembler = VectorAssembler(inputCols=[f"{c}_oh" for c in CATEGORICAL] + ["skills_v"], outputCol="features")
-    model = LinearRegression(featuresCol="features", labelCol="label", regParam=0.05, elasticNetParam=0.0)
-    return Pipeline(stages=[*indexers, encoder, skills, assembler, model])
+    details = VectorAssembler(inputCols=["city_oh", "work_format_oh", "skills_v"], outputCol="details")
+    # A feature scaled down needs a larger, thus more heavily penalised, coefficient.
+    scales = SQLTransformer(
+        statement=f"SELECT *, {CELL_POSTINGS ** -0.5}D AS cell_scale, {DETAIL_POSTINGS ** -0.5}D AS detail_scale FROM __THIS__"
+    )
+    scaled = [
+        Interaction(inputCols=["cell_scale", "cell_oh"], outputCol="scaled_cell"),
+        Interaction(inputCols=["detail_scale", "details"], outputCol="scaled_details"),
+    ]
+    features = VectorAssembler(inputCols=["role_code_oh", "seniority_level_oh", "scaled_cell", "scaled_details"], outputCol="features")
+    # The regression divides its penalty by the spread of the label and applies it per row.
+    regression = LinearRegression(
+        labelCol="log_label", predictionCol="log_estimate", regParam=(spread or 1.0) / size, standardization=False
+    )
+    fitted = Pipeline(stages=[*indexers, encoder, skills, details, scales, *scaled, features, regression]).fit(rows)
+    # The mean of salaries lies above the exponential of their mean logarithm.
+    level = fitted.transform(rows).agg(F.sum("label") / F.sum(F.exp("log_estimate"))).first()[0]
+    estimate = SQLTransformer(statement=f"SELECT *, exp(log_estimate) * {level!r}D AS prediction FROM __THIS__")
+    return PipelineModel([*fitted.stages, estimate])
 
 
 @dataclass(frozen=True)
@@ -66,22 +94,30 @@ class SalaryModel:
     baseline_rmse: float
 
 
-def train(wh: Warehouse, holdout: float = 0.2, seed: int = 42) -> SalaryModel:
-    """Fit on a random split and report hold-out RMSE next to a per-cell-mean baseline."""
-    rows = training_rows(wh)
-    train_rows, test_rows = rows.randomSplit([1.0 - holdout, holdout], seed=seed)
-    fitted = salary_pipeline(seed).fit(train_rows)
-    evaluator = RegressionEvaluator(labelCol="label", predictionCol="prediction", metricName="rmse")
-    rmse = evaluator.evaluate(fitted.transform(test_rows))
-    cell_mean = train_rows.groupBy("role_code", "seniority_level").agg(F.avg("label").alias("cell_mean"))
-    overall = train_rows.agg(F.avg("label").alias("overall"))
-    baseline = (
-        test_rows.join(cell_mean, ["role_code", "seniority_level"], "left")
-        .join(overall, how="left")
-        .select("label", F.coalesce("cell_mean", "overall").alias("prediction"))
-    )
-    # The split only measures; the model that is returned learns from all rows.
-    return SalaryModel(salary_pipeline(seed).fit(rows), rmse, evaluator.evaluate(baseline))
+def held_out_estimates(rows: DataFrame, folds: int) -> DataFrame:
+    """label, prediction and cell_mean of all rows, each estimated from the other folds only."""
+    fold = F.pmod(F.xxhash64("id"), F.lit(folds))
+    estimates = []
+    for n in range(folds):
+        known, unseen = rows.filter(fold != n), rows.filter(fold == n)
+        means = known.groupBy("role_code", "seniority_level").agg(F.avg("label").alias("cell_mean"))
+        overall = known.agg(F.avg("label")).first()[0]
+        estimates.append(
+            fit_salaries(known).transform(unseen).join(means, ["role_code", "seniority_level"], "left")
+            .select("label", "prediction", F.coalesce("cell_mean", F.lit(overall)).alias("cell_mean"))
+        )
+    return reduce(DataFrame.unionByName, estimates)
+
+
+def train(wh: Warehouse, folds: int = 5) -> SalaryModel:
+    """Fit on all postings, and report the error on postings left out next to that of a per-cell mean.
+
+    One split would judge by a few extreme salaries, so every posting is left out once.
+    """
+    rows = materialize(training_rows(wh), "salary-training")
+    error = lambda estimate: F.sqrt(F.avg((F.col("label") - F.col(estimate)) ** 2))
+    errors = held_out_estimates(rows, folds).agg(error("prediction"), error("cell_mean")).first()
+    return SalaryModel(fit_salaries(rows), *errors)
 
 
 def estimate_missing(wh: Warehouse, model: PipelineModel) -> DataFrame:
