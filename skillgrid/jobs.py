@@ -24,7 +24,7 @@ from skillgrid.plans import lifecycle as LC
 from skillgrid.plans import maintenance as MT
 from skillgrid.session import fresh_dir, materialize
 from skillgrid.plans import (
-    bundles, crawls, history, learning_path, marts, openings, refresh, reparse, reports, salary_effects, serving,
+    aliases, bundles, crawls, history, learning_path, marts, openings, refresh, reparse, reports, salary_effects, serving,
 )
 from skillgrid.sources import feed as FD
 from skillgrid.sources import files as FS
@@ -256,6 +256,11 @@ def unclassified_titles(spark: SparkSession, folder: str) -> DataFrame:
     return NZ.unclassified_titles(_feed(spark, folder))
 
 
+def suggest_aliases(spark: SparkSession, folder: str) -> DataFrame:
+    """For titles and skill terms that the rules miss, the closest known wording with its role or skill."""
+    return aliases.suggest_aliases(_feed(spark, folder))
+
+
 def salary_midpoint(spark: SparkSession, folder: str) -> DataFrame:
     return _wh(spark, folder).salaries_with_mid().select("vacancy_id", "salary_from", "salary_to", "salary_mid")
 
