@@ -7,6 +7,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from skillgrid.functions import rules as R
 from skillgrid.operators import normalize as NZ
 from skillgrid.sources import feed as FD
 
@@ -242,3 +243,39 @@ def test_normalized_plan_has_no_shuffle(spark, data_dir):
     feed = spark.read.parquet(f"{data_dir}/sf0.001/posting_feed.parquet")
     plan = NZ.normalize_postings(feed)._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
+
+
+def counted(spark, df, column):
+    """``df`` with an accumulator of how often values of ``column`` are computed."""
+    count = spark.sparkContext.accumulator(0)
+
+    def seen(value):
+        count.add(1)
+        return value
+
+    return df.withColumn(column, F.udf(seen, "string").asNondeterministic()(column)), count
+
+
+def plan_of(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_records_are_parsed_and_cleaned_once(spark):
+    feed = make_feed(spark, [{"id": 1, "title": "Analyst &amp; more", "skills": ["SQL &amp; Git"]}])
+    plan = plan_of(NZ.extract_skills_view(feed))
+    cleanings = sum(line.count("_clean_items_py(") for line in plan.splitlines() if "ArrowEvalPython" in line)
+    # One call cleans the fields, the other the listed skills.
+    assert (plan.count("parseJson(concat([, payload"), cleanings) == (1, 2)
+
+
+def test_every_skill_wording_has_a_mark(spark):
+    wordings = {
+        "a_b_testing": ["a/b testing", "a / b testing", "ab test", "ab testing", "experimentation", "experiment analysis"],
+        "bi": ["visualization", "visualisation", "dashboard", "dashboards", "power bi", "tableau", "bi"],
+        "git": ["git", "github"], "machine_learning": ["machine learning", "ml"], "numpy": ["numpy"], "pandas": ["pandas"],
+        "postgresql": ["postgres", "postgresql"], "python": ["python"], "scikit-learn": ["scikit-learn", "scikit learn", "sklearn"],
+        "sql": ["sql"],
+    }
+    asked = [(slug, text) for slug, texts in wordings.items() for text in texts]
+    found = spark.createDataFrame(asked, "slug string, text string").select("slug", R.matched_slugs(F.col("text")).alias("found"))
+    assert all(r["found"] == [r["slug"]] for r in found.collect())
