@@ -266,6 +266,7 @@ def test_records_are_parsed_and_cleaned_once(spark):
     cleanings = sum(line.count("_clean_items_py(") for line in plan.splitlines() if "ArrowEvalPython" in line)
     # One call cleans the fields, the other the listed skills.
     assert (plan.count("parseJson(concat([, payload"), cleanings) == (1, 2)
+    assert plan_of(feed.select(FD.canonical_json(F.col("payload")))).count("parseJson(") == 1
 
 
 def test_every_skill_wording_has_a_mark(spark):
