@@ -32,8 +32,10 @@ def in_global_order(rows: DataFrame, order: list[str], partitions: int | None =
     """The rows written in order, with ``part`` and ``place`` saying where each one stands.
 
     Ranges are cut by the whole order, so rows that share its first columns
-    spread over several partitions.
+    spread over several partitions.  Finding the ranges takes a pass of its own,
+    so the rows are written first instead of being computed twice.
     """
+    rows = materialize(rows, "records")
     dealt = rows.repartitionByRange(*[n for n in (partitions,) if n], *order).sortWithinPartitions(*order)
     # monotonically_increasing_id: the partition above bit 33, the row within it below.
     placed = dealt.withColumn("place", F.monotonically_increasing_id())

@@ -15,6 +15,8 @@ from skillgrid.plans.history import posting_history
 from skillgrid.plans.learning_path import greedy_cover, skill_learning_path
 from skillgrid.sources.warehouse import Warehouse
 
+from tests.test_normalize import counted
+
 RUN = datetime(2025, 6, 1)
 SLUGS = ["sql", "python", "excel", "bi", "pandas"]
 
@@ -120,3 +122,8 @@ def test_a_long_history_spreads_over_partitions(spark):
     assert [r.version for r in history if r.source_vacancy_id == "hot"] == list(range(1, len(expected) + 1))
     assert sum(r.records for r in history) == len(records)
     assert posting_history(crawls(spark, records[:1]).limit(0)).count() == 0
+
+
+def test_records_of_a_history_are_computed_once(spark):
+    postings, count = counted(spark, crawls(spark, [("1", "A", 1, minute, 1) for minute in range(5)]), "title")
+    assert posting_history(postings).count() == 1 and count.value == 5
