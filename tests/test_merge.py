@@ -8,7 +8,7 @@ from skillgrid.operators import merge as M
 from skillgrid.operators.normalize import normalize_postings
 from skillgrid.sources.warehouse import Warehouse
 
-from tests.test_normalize import make_feed
+from tests.test_normalize import counted, make_feed
 
 RUN = datetime(2025, 6, 1, 0, 0)
 RUN2 = datetime(2025, 6, 2, 0, 0)
@@ -107,3 +107,9 @@ def test_delete_cascade_and_refusals(spark):
     kept, refused = M.delete_dimensions(wh, wh.job_roles.filter(F.col("id") == 1), wh.skill_catalog)
     assert {r["table_name"] for r in refused.collect()} == {"job_roles", "skill_catalog"}
     assert kept.job_roles.count() == wh.job_roles.count()
+
+
+def test_change_detection_computes_its_batch_once(spark):
+    fresh, count = counted(spark, batch(spark, [{"id": i, "title": "Data Analyst", "company": "A"} for i in range(4)]), "raw_payload")
+    wh = seeded(spark)
+    assert M.detect_changed_payloads(wh.vacancies, wh.raw_source_metadata, fresh).count() == 4 and count.value == 4
