@@ -1,5 +1,6 @@
 """Normalisation rules on small feeds built here (all postings are made up for the tests)."""
 
+import html.entities
 import json
 from datetime import datetime
 from decimal import Decimal
@@ -8,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skillgrid.functions import rules as R
+from skillgrid.functions import text as TX
 from skillgrid.operators import normalize as NZ
 from skillgrid.sources import feed as FD
 
@@ -49,6 +51,26 @@ def test_clean_text(spark):
     assert one(NZ.clean_text_view(feed), "description_text") == ["Night shift in «Depot 4» !", "x", "&lt;", None, "a b c d", "12"]
 
 
+def test_cleaning_decodes_every_reference_like_python(spark):
+    # Made-up texts: every named reference alone, before letters and without its end, and odd white space.
+    names = [f"a &{name}{rest}" for name in html.entities.html5 for rest in ("", "x1;", " b")]
+    odd = [
+        "&amp;lt;b&amp;gt;", "&ampamp;", "&&lt;i&gt;x", "AT&T & Co", "?a=1&utm_source=x&copy=2&b;", "&#32;", "&#x41;&#66", "&#39;&apos;&quot;", "&",
+        "&nbsp;", " &nbsp;a&nbsp; b ", "&lt;br&gt;", "<>&lt;a>", "a\u2003b\x1c\x85c\u3000", "\t", "a \n", "  ", "a  b", "\u00a0", "ж  я", "", None,
+    ]
+    texts = names + odd
+    df = spark.createDataFrame([(texts[i::7],) for i in range(7)], "texts array<string>").select("texts", TX.clean_each(F.col("texts")).alias("clean"))
+    for row in df.collect():
+        assert row["clean"] == [TX.clean_python(t) for t in row["texts"]]
+
+
+def test_common_references_and_links_are_cleaned_without_python(spark, monkeypatch):
+    monkeypatch.setattr(TX, "_clean_items_udf", lambda items: F.transform(items, lambda v: F.when(v.isNotNull(), "sent to Python")))
+    texts = ["https://jobs.example/1?ref=5&utm_source=feed", "R &amp; D", "&lt;b&gt;x&lt;/b&gt;&nbsp;y", "a & b", "caf&eacute;"]
+    row = spark.createDataFrame([(texts,)], "texts array<string>").select(TX.clean_each(F.col("texts")).alias("clean")).first()
+    assert row["clean"] == [texts[0], "R & D", "x y", "a & b", "sent to Python"]
+
+
 def test_alias_priority_and_blank_values(spark):
     feed = make_feed(spark, [
         {"id": "a", "title": "<br>", "name": "Analyst", "company": "C"},
