@@ -291,6 +291,33 @@ def test_records_are_parsed_and_cleaned_once(spark):
     assert plan_of(feed.select(FD.canonical_json(F.col("payload")))).count("parseJson(") == 1
 
 
+def test_only_values_that_a_record_holds_are_cleaned(spark, monkeypatch):
+    def with_size(texts):
+        return F.transform(texts, lambda t: F.concat(t, F.lit(" of "), F.size(texts).cast("string")))
+
+    monkeypatch.setattr(TX, "clean_each", with_size)
+    feed = make_feed(spark, [rec(level=None), {"name": "Analyst"}])
+    resolved = FD.resolve_aliases(FD.objects(feed))
+    assert one(resolved.select("row_no", "f.c_title"), "c_title") == ["Analyst of 3", "Analyst of 1"]
+
+
+def test_later_aliases_stand_in_for_values_that_clean_to_nothing(spark):
+    feed = make_feed(spark, [
+        {"source_url": "u3", "url": " <br> ", "vacancy_url": None, "skills_raw": "SQL", "key_skills": [], "seniority": 0, "level": "x"},
+        "[1]",
+    ])
+    fields = FD.resolve_aliases(FD.parse_records(feed)).orderBy("row_no").select("f.*").collect()
+    assert (fields[0]["vacancy_url"], fields[0]["skills"], fields[0]["seniority_level"], fields[0]["s_seniority_level"]) == ("u3", "[]", "0", False)
+    assert set(fields[1]) == {None}
+
+
+def test_every_kind_of_white_space_becomes_a_plain_space(spark):
+    spaces = [chr(c) for c in range(0x3100) if chr(c).isspace() and c != 0x20]
+    texts = [f"a{space}\u2014 \u0431" for space in spaces] + ["\u0430 \u2014 \u0431\U0001f600"]
+    cleaned = spark.createDataFrame([(n, t) for n, t in enumerate(texts)], "row_no int, t string").select("row_no", TX.clean_each(F.array("t"))[0].alias("c"))
+    assert one(cleaned, "c") == [*["a \u2014 \u0431"] * len(spaces), texts[-1]]
+
+
 def test_every_skill_wording_has_a_mark(spark):
     wordings = {
         "a_b_testing": ["a/b testing", "a / b testing", "ab test", "ab testing", "experimentation", "experiment analysis"],
