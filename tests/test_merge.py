@@ -8,7 +8,7 @@ from skillgrid.operators import merge as M
 from skillgrid.operators.normalize import normalize_postings
 from skillgrid.sources.warehouse import Warehouse
 
-from tests.test_normalize import counted, make_feed
+from tests.test_normalize import counted, make_feed, plan_of
 
 RUN = datetime(2025, 6, 1, 0, 0)
 RUN2 = datetime(2025, 6, 2, 0, 0)
@@ -113,3 +113,11 @@ def test_change_detection_computes_its_batch_once(spark):
     fresh, count = counted(spark, batch(spark, [{"id": i, "title": "Data Analyst", "company": "A"} for i in range(4)]), "raw_payload")
     wh = seeded(spark)
     assert M.detect_changed_payloads(wh.vacancies, wh.raw_source_metadata, fresh).count() == 4 and count.value == 4
+
+
+def test_payloads_find_their_postings_in_one_join(spark):
+    wh = M.merge_batch(seeded(spark), batch(spark, [{"id": "1", "title": "Data Analyst", "company": "A"}]), RUN).warehouse
+    again = batch(spark, [{"id": "1", "title": "Data Analyst", "company": "B"}])
+    after = M.upsert_raw_payloads(wh.raw_source_metadata, wh.vacancies, again, RUN2)
+    assert [(r["source_vacancy_id"], '"B"' in r["source_payload"]) for r in after.collect()] == [("1", True)]
+    assert "LeftSemi" not in plan_of(after)
